@@ -56,14 +56,16 @@ def weighted_rollup(
     sum_cols: list[str] = (),
     weight_out: str | None = None,
     fill_weight: bool = True,
+    extra: dict[str, Column] | None = None,
 ) -> DataFrame:
     """One row per ``group_keys``: guarded weighted means of ``mean_cols``,
-    sums (NULL as 0) of ``sum_cols`` and, if ``weight_out`` is given, the sum
-    of the weight under that name."""
+    sums (NULL as 0) of ``sum_cols``, the sum of the weight as ``weight_out``
+    if given, and any ``extra`` named aggregates, all in one aggregation."""
     aggs = [weighted_mean(c, weight, fill_weight).alias(c) for c in mean_cols]
     aggs += [sum_as_zero(c).alias(c) for c in sum_cols]
     if weight_out:
         aggs.append(sum_as_zero(weight).alias(weight_out))
+    aggs += [e.alias(name) for name, e in (extra or {}).items()]
     return df.groupBy(*group_keys).agg(*aggs)
 
 

@@ -250,14 +250,17 @@ class Study:
         out = weighted_rollup(joined, ["year"], "harvest_ha", means, sum_cols=["harvest_ha", "acres_harvested"])
         return out.where(F.col("yield_bu_acre").isNotNull()).select(*EXPLORATION_COLUMNS)
 
-    def county_panel(self) -> DataFrame:
-        """Feature panel per county and commodity with a bushel yield."""
+    def county_panel(self, exact: bool = True) -> DataFrame:
+        """Feature panel per county and commodity with a bushel yield.
+
+        With ``exact=False`` the shortfall threshold is an approximate
+        percentile with rank error at most 1e-4 of the group size."""
         metrics = self.survey_metrics.where(
             (F.col("agg_level_desc") == "COUNTY") & (F.col("yield_unit") == YIELD_UNIT)
         ).select("state_alpha", "county_ansi", "commodity_desc", "year", "yield", "acres_harvested", "harvest_ha")
         joined = self.county_weather.join(metrics, ["state_alpha", "county_ansi", "year"], "inner")
         panel = tail_shortfall(
-            joined, ["state_alpha", "county_ansi", "commodity_desc"], "yield", out="jun_shortfall"
+            joined, ["state_alpha", "county_ansi", "commodity_desc"], "yield", out="jun_shortfall", exact=exact
         )
         return panel.select(
             "state_alpha",

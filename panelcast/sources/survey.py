@@ -79,27 +79,33 @@ def classify_pages(pages: DataFrame) -> DataFrame:
 def survey_records(pages: DataFrame) -> DataFrame:
     """One row per record of the latest counting pages, with its landing
     position (``page_id``, ``record_pos``) and the typed fields."""
+    classified = classify_pages(
+        pages.select("page_id", "request", "page_no", "fetched_at", "http_status", "body")
+    )
+    return records_of(classified.where(F.col("reason").isNull()))
+
+
+def records_of(classified: DataFrame, keep: list[str] = ()) -> DataFrame:
+    """Explode the records of classified pages into typed rows."""
     rec = F.col("rec")
-    return (
-        classify_pages(pages.select("page_id", "request", "page_no", "fetched_at", "http_status", "body"))
-        .where(F.col("reason").isNull())
-        .select("page_id", "fetched_at", F.posexplode("doc.data").alias("record_pos", "rec"))
-        .select(
-            "page_id",
-            "record_pos",
-            integral_or_null(rec["year"]).alias("year"),
-            rec["year"].alias("year_text"),
-            normalize_entity(rec["state_alpha"]).alias("state_alpha"),
-            rec["county_ansi"].alias("county_ansi"),
-            rec["agg_level_desc"].alias("agg_level_desc"),
-            rec["source_desc"].alias("source_desc"),
-            rec["commodity_desc"].alias("commodity_desc"),
-            rec["statisticcat_desc"].alias("statisticcat_desc"),
-            rec["unit_desc"].alias("unit_desc"),
-            rec["reference_period_desc"].alias("reference_period_desc"),
-            rec["Value"].alias("value_text"),
-            decimal_or_null(rec["Value"]).alias("value"),
-        )
+    return classified.select(
+        "page_id", *keep, F.posexplode("doc.data").alias("record_pos", "rec")
+    ).select(
+        "page_id",
+        *keep,
+        "record_pos",
+        integral_or_null(rec["year"]).alias("year"),
+        rec["year"].alias("year_text"),
+        normalize_entity(rec["state_alpha"]).alias("state_alpha"),
+        rec["county_ansi"].alias("county_ansi"),
+        rec["agg_level_desc"].alias("agg_level_desc"),
+        rec["source_desc"].alias("source_desc"),
+        rec["commodity_desc"].alias("commodity_desc"),
+        rec["statisticcat_desc"].alias("statisticcat_desc"),
+        rec["unit_desc"].alias("unit_desc"),
+        rec["reference_period_desc"].alias("reference_period_desc"),
+        rec["Value"].alias("value_text"),
+        decimal_or_null(rec["Value"]).alias("value"),
     )
 
 
