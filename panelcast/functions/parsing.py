@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 # A plain decimal: optional sign, digits, optional fraction.
 PLAIN_DECIMAL = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
 
+# Whitespace characters: space, tab, newline, carriage return, form feed, vertical tab.
+WHITESPACE = " \t\n\r\f\u000b"
+
 
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -20,13 +23,13 @@ def _col(c: str | Column) -> Column:
 
 def strip_whitespace(c: str | Column) -> Column:
     """Remove leading and trailing whitespace of any kind, tabs included."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    return F.trim(_col(c), F.lit(WHITESPACE))
 
 
 def decimal_or_null(c: str | Column) -> Column:
     """Parse a landed number: strip, drop thousands commas, accept a plain
     decimal only; ``(D)``, ``(NA)``, empty and anything else give NULL."""
-    s = F.regexp_replace(strip_whitespace(_col(c)), ",", "")
+    s = F.replace(strip_whitespace(_col(c)), F.lit(","), F.lit(""))
     return F.when(s.rlike(PLAIN_DECIMAL), s.try_cast("double"))
 
 
@@ -40,7 +43,7 @@ def integral_or_null(c: str | Column) -> Column:
 
 def normalize_entity(c: str | Column) -> Column:
     """Entity code with all whitespace removed, upper-cased."""
-    return F.upper(F.regexp_replace(_col(c), r"\s", ""))
+    return F.upper(F.translate(_col(c), WHITESPACE, ""))
 
 
 def week_number(c: str | Column) -> Column:

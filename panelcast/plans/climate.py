@@ -22,7 +22,7 @@ def climate_lines_parse(spark: SparkSession, folder: str, out: str | None = None
     """
     out = out or output_dir(spark, "climate_lines_parse")
     study = Study(spark, folder)
-    lines = study.table("climate_lines")
+    lines = study.landed("climate_lines", ["source", "line"])
     quarantine = _rejects(lines).unionByName(unmapped_climate_lines(lines, study.table("state_codes")))
     parquet_sink(quarantine, f"{out}/quarantine")
     parquet_sink(study.climate_long, f"{out}/parsed")
@@ -31,7 +31,7 @@ def climate_lines_parse(spark: SparkSession, folder: str, out: str | None = None
 
 def climate_line_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Every climate line the parser rejects, with the first rule it breaks."""
-    return _rejects(Study(spark, folder).table("climate_lines"))
+    return _rejects(Study(spark, folder).landed("climate_lines", ["source", "line"]))
 
 
 def climate_monthly_wide(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from panelcast.functions.parsing import integral_or_null, normalize_entity
 from panelcast.operators import ratings as R
 from panelcast.operators.rollup import weighted_rollup
-from panelcast.plans.study import ENTITY_YEAR, STUDY_COMMODITY, Study
+from panelcast.plans.study import CONDITION_COLUMNS, ENTITY_YEAR, STUDY_COMMODITY, Study
 from panelcast.session import output_dir
 from panelcast.sources.conditions import CONDITION_KEY, ENTITY_WEEK, condition_rows
 from panelcast.sources.sinks import parquet_sink, save_by_extension
@@ -47,8 +47,10 @@ def condition_annual_features(
     """
     out = out or output_dir(spark, "condition_annual_features") + ".parquet"
     _, annual = condition_features(spark, folder)
-    save_by_extension(annual, out)
-    return annual
+    written = save_by_extension(annual, out)
+    if written.lower().endswith(".csv"):
+        return spark.read.schema(annual.schema).option("header", True).csv(written)
+    return spark.read.parquet(written)
 
 
 def condition_features(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
@@ -76,7 +78,7 @@ def national_condition_weekly(spark: SparkSession, folder: str) -> DataFrame:
 
 def late_revision_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Rating values that changed after their first load, and how late."""
-    rows = condition_rows(Study(spark, folder).table("condition_records")).where(
+    rows = condition_rows(Study(spark, folder).landed("condition_records", CONDITION_COLUMNS)).where(
         F.col("year").isNotNull() & F.col("week").isNotNull()
     )
     return R.revision_audit(rows, CONDITION_KEY)
@@ -94,7 +96,9 @@ def county_coverage_approx(spark: SparkSession, folder: str, rsd: float = 0.01)
 def dedup_keys(spark: SparkSession, folder: str) -> DataFrame:
     """The first landed condition record (smallest record_id) per normalised
     key; NULL keys form their own group."""
-    recs = Study(spark, folder).table("condition_records").where(F.col("statisticcat_desc") == "CONDITION")
+    recs = Study(spark, folder).landed("condition_records", CONDITION_COLUMNS).where(
+        F.col("statisticcat_desc") == "CONDITION"
+    )
     norm = recs.select(
         "record_id",
         "loaded_at",

@@ -31,7 +31,7 @@ from panelcast.operators.lookup import bounded_broadcast
 from panelcast.operators.rollup import append_total_rows, weighted_rollup
 from panelcast.operators.shortfall import tail_shortfall
 from panelcast.plans import weather as W
-from panelcast.session import read_table
+from panelcast.session import read_table, spread
 from panelcast.sources.climate import parse_climate_lines
 from panelcast.sources.conditions import ENTITY_WEEK, latest_conditions
 from panelcast.sources.survey import survey_records
@@ -50,6 +50,12 @@ AREA_UNIT = "ACRES"
 
 ENTITY_YEAR = ["state_alpha", "county_ansi", "commodity_desc", "year"]
 
+SURVEY_PAGE_COLUMNS = ["page_id", "request", "page_no", "fetched_at", "http_status", "body"]
+CONDITION_COLUMNS = [
+    "record_id", "loaded_at", "commodity_desc", "statisticcat_desc", "unit_desc",
+    "state_alpha", "county_ansi", "year", "reference_period_desc", "Value",
+]
+
 PANEL_COLUMNS = [
     "state",
     "year",
@@ -83,10 +89,15 @@ class Study:
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.folder, name)
 
+    def landed(self, name: str, columns: list[str]) -> DataFrame:
+        """A landed raw table, pruned to ``columns`` and spread over the task
+        slots when it has fewer splits than slots."""
+        return spread(self.table(name).select(*columns))
+
     # ---- climate -------------------------------------------------------
     @cached_property
     def climate_long(self) -> DataFrame:
-        return parse_climate_lines(self.table("climate_lines"), self.table("state_codes"))
+        return parse_climate_lines(self.landed("climate_lines", ["source", "line"]), self.table("state_codes"))
 
     @cached_property
     def weather(self) -> DataFrame:
@@ -104,7 +115,7 @@ class Study:
     # ---- survey --------------------------------------------------------
     @cached_property
     def survey_records(self) -> DataFrame:
-        return survey_records(self.table("survey_pages"))
+        return survey_records(self.landed("survey_pages", SURVEY_PAGE_COLUMNS))
 
     @cached_property
     def survey_metrics(self) -> DataFrame:
@@ -165,11 +176,13 @@ class Study:
     # ---- conditions ----------------------------------------------------
     @cached_property
     def conditions_clean(self) -> DataFrame:
-        return latest_conditions(self.table("condition_records"))
+        return latest_conditions(self.landed("condition_records", CONDITION_COLUMNS))
 
     @cached_property
     def conditions_weekly(self) -> DataFrame:
-        return R.weekly_compact(self.conditions_clean, ENTITY_WEEK)
+        # One exchange on the entity-year key serves both the weekly and the
+        # annual aggregation, whose keys contain it.
+        return R.weekly_compact(self.conditions_clean.repartition(*ENTITY_YEAR), ENTITY_WEEK)
 
     @cached_property
     def conditions_annual(self) -> DataFrame:
@@ -177,24 +190,18 @@ class Study:
 
     def state_conditions(self, years: tuple[int, int] | None = None) -> DataFrame:
         """Annual condition features of state rows of the study commodity,
-        one row per normalised (state, year)."""
+        one row per (state, year).
+
+        Cleaning already strips and upper-cases the state and types the year,
+        and county and commodity are fixed here, so the annual rows are unique
+        per (state, year) without another grouping.
+        """
         a = self.conditions_annual.where(
             (F.col("county_ansi") == "") & (F.col("commodity_desc") == STUDY_COMMODITY)
         )
         if years:
             a = a.where(F.col("year").between(*years))
-        a = a.select(
-            normalize_entity("state_alpha").alias("state"),
-            "year",
-            *R.ANNUAL_FEATURES,
-        )
-        # Keys are unique after normalisation; the smallest row wins if not.
-        row = F.struct(*[F.col(c) for c in R.ANNUAL_FEATURES])
-        return (
-            a.groupBy("state", "year")
-            .agg(F.min(row).alias("f"))
-            .select("state", "year", *[F.col(f"f.{c}").alias(c) for c in R.ANNUAL_FEATURES])
-        )
+        return a.select(F.col("state_alpha").alias("state"), "year", *R.ANNUAL_FEATURES)
 
     # ---- panels --------------------------------------------------------
     def entity_panel_detail(self, states=STUDY_STATES, years=FEATURE_YEARS) -> DataFrame:

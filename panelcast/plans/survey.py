@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.plans.study import FEATURE_YEARS, STUDY_STATES, Study
+from panelcast.plans.study import FEATURE_YEARS, STUDY_STATES, SURVEY_PAGE_COLUMNS, Study
 from panelcast.session import output_dir
 from panelcast.sources import survey as S
 from panelcast.sources.sinks import parquet_sink
@@ -30,7 +30,7 @@ def survey_pages_parse(spark: SparkSession, folder: str, out: str | None = None)
     then fails if a required field is absent from every record.
     """
     out = out or output_dir(spark, "survey_pages_parse")
-    pages = Study(spark, folder).table("survey_pages")
+    pages = Study(spark, folder).landed("survey_pages", SURVEY_PAGE_COLUMNS)
     rejects = S.page_rejects(pages).where(F.col("reason").isin("http_error", "bad_json"))
     parquet_sink(rejects, f"{out}/quarantine")
     parquet_sink(S.survey_records(pages).select(*S.RECORD_COLUMNS, "year_text"), f"{out}/records")
@@ -41,7 +41,7 @@ def survey_pages_parse(spark: SparkSession, folder: str, out: str | None = None)
 
 def survey_page_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Landed pages that add no record, with the reason."""
-    return S.page_rejects(Study(spark, folder).table("survey_pages"))
+    return S.page_rejects(Study(spark, folder).landed("survey_pages", SURVEY_PAGE_COLUMNS))
 
 
 def page_completeness_check(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
@@ -51,7 +51,7 @@ def page_completeness_check(spark: SparkSession, folder: str, out: str | None =
     fetch again.
     """
     out = out or output_dir(spark, "page_completeness_check")
-    check = S.page_completeness(Study(spark, folder).table("survey_pages"))
+    check = S.page_completeness(Study(spark, folder).landed("survey_pages", SURVEY_PAGE_COLUMNS))
     parquet_sink(check, f"{out}/check")
     written = spark.read.parquet(f"{out}/check")
     parquet_sink(written.where(~F.col("complete")).select("request", "missing_pages", "max_page"), f"{out}/refetch")

@@ -47,8 +47,10 @@ def condition_rows(records: DataFrame, statistic: str = "CONDITION") -> DataFram
 def latest_conditions(records: DataFrame) -> DataFrame:
     """Cleaned ratings: rows with a readable year and week, one per key, the
     latest revision by ``(loaded_at, record_id)``."""
-    rows = condition_rows(records).where(F.col("year").isNotNull() & F.col("week").isNotNull())
-    return latest_per_key(rows)
+    # Unreadable years and weeks form their own groups and are dropped after
+    # the dedup, so the parse is evaluated once per row.
+    win = latest_per_key(condition_rows(records))
+    return win.where(F.col("year").isNotNull() & F.col("week").isNotNull())
 
 
 def latest_per_key(rows: DataFrame) -> DataFrame:
