@@ -69,11 +69,10 @@ def national_condition_weekly(spark: SparkSession, folder: str) -> DataFrame:
     )
     joined = weekly.join(area, ["state_alpha", "commodity_desc", "year"], "left")
     shares = ["GE", "FAIR", "PVP", "cond_index"]
-    out = weighted_rollup(joined, ["commodity_desc", "year", "week"], "_w", shares)
-    states = joined.groupBy("commodity_desc", "year", "week").agg(F.count(F.lit(1)).alias("states"))
-    return out.join(states, ["commodity_desc", "year", "week"]).select(
-        "commodity_desc", "year", "week", *shares, "states"
+    out = weighted_rollup(
+        joined, ["commodity_desc", "year", "week"], "_w", shares, extra={"states": F.count(F.lit(1))}
     )
+    return out.select("commodity_desc", "year", "week", *shares, "states")
 
 
 def late_revision_audit(spark: SparkSession, folder: str) -> DataFrame:

@@ -214,7 +214,8 @@ def scenario_contributions(
 
 def results_report(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """All national and per-state model results stacked into one long table
-    (source, state, index, value) and written as headed CSV."""
+    (source, state, index, value) and written as headed CSV.  NULL values,
+    such as the coefficient of a term outside a spec, are kept."""
     out = out or output_dir(spark, "results_report")
     m = Models(spark, folder)
     national = m.fits(SP.NATIONAL).select(
@@ -228,12 +229,6 @@ def results_report(spark: SparkSession, folder: str, out: str | None = None) ->
     coef_long = coefs.select(
         F.concat(F.col("spec"), F.lit("_coef")).alias("source"), "state", ols.INTERCEPT, *ALL_TERMS
     ).unpivot(["source", "state"], [ols.INTERCEPT, *ALL_TERMS], "index", "value")
-    # Terms outside a spec are absent, not NULL coefficients.
-    spec_terms = backtests.select(
-        F.concat(F.col("spec"), F.lit("_coef")).alias("source"), "state",
-        F.explode(F.concat(F.array(F.lit(ols.INTERCEPT)), F.col("terms"))).alias("index"),
-    )
-    coef_long = coef_long.join(spec_terms, ["source", "state", "index"], "left_semi")
     stacked = (
         national.unpivot(["source", "state"], METRICS, "index", "value")
         .unionByName(entity.unpivot(["source", "state"], BACKTEST_METRICS, "index", "value"))

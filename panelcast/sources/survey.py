@@ -10,7 +10,7 @@ JSON parser materialises nothing else.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -53,23 +53,34 @@ RECORD_COLUMNS = [
 def classify_pages(pages: DataFrame) -> DataFrame:
     """Pages with ``counts``, the parsed ``doc``, ``n_records``, ``is_latest``
     (the winning counting fetch of its request and page) and ``reason``, why
-    the page adds no record (NULL when it does)."""
+    the page adds no record (NULL when it does).
+
+    The winner of each (request, page_no) is chosen by a grouped ``max_by``
+    over narrow columns, combined map-side, and joined back on ``page_id``,
+    which is unique: a page fetched very many times never gathers its copies
+    in one task.
+    """
     valid_json = F.json_object_keys("body").isNotNull()
     ok = F.col("http_status") == 200
-    latest = Window.partitionBy("request", "page_no").orderBy(
-        F.col("counts").desc(), F.col("fetched_at").desc(), F.col("page_id").desc()
+    flagged = pages.withColumn("counts", ok & valid_json)
+    winners = (
+        flagged.where("counts")
+        .groupBy("request", "page_no")
+        .agg(F.max_by("page_id", F.struct("fetched_at", "page_id")).alias("page_id"))
+        .select("page_id", F.lit(True).alias("_won"))
     )
     data = F.col("doc.data")
     n_records = F.coalesce(F.when(data.isNotNull(), F.size(data)), F.lit(0))
     return (
-        pages.withColumn("counts", ok & valid_json)
-        .withColumn("doc", F.when(F.col("counts"), F.from_json("body", PAGE_SCHEMA)))
+        flagged.join(winners, "page_id", "left")
+        .withColumn("is_latest", F.coalesce(F.col("_won"), F.lit(False)))
+        .drop("_won")
+        .withColumn("doc", F.when(F.col("is_latest"), F.from_json("body", PAGE_SCHEMA)))
         .withColumn("n_records", F.when(F.col("counts"), n_records))
-        .withColumn("is_latest", F.col("counts") & (F.row_number().over(latest) == 1))
         .withColumn(
             "reason",
             F.when(~ok, "http_error")
-            .when(~valid_json, "bad_json")
+            .when(~F.col("counts"), "bad_json")
             .when(~F.col("is_latest"), "superseded")
             .when(F.col("n_records") == 0, "no_data"),
         )
