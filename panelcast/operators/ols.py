@@ -65,6 +65,7 @@ _MODEL_FIELDS = [
     T.StructField("ci_low", T.ArrayType(T.DoubleType())),
     T.StructField("ci_high", T.ArrayType(T.DoubleType())),
     T.StructField("f_p_value", T.DoubleType()),
+    T.StructField("cond_no", T.DoubleType()),
 ]
 
 
@@ -158,6 +159,13 @@ def solve_one(n: int, my: float, vy: float, mx, cxy, cxx_flat, k: int, max_terms
         theta = theta - Z @ np.linalg.lstsq(Z, theta, rcond=None)[0]
         aliased = np.abs(Z).max(axis=1) > 1e-8
     b = theta[1:]
+    # Condition number of the uncentred design [1, X], from its Gram matrix.
+    gram = np.empty((k + 1, k + 1))
+    gram[0, 0] = 1.0
+    gram[0, 1:] = gram[1:, 0] = m
+    gram[1:, 1:] = C + np.outer(m, m)
+    eig = np.linalg.eigvalsh(gram)
+    cond_no = math.sqrt(eig.max() / eig.min()) if eig.min() > 0 else None
     sst = n * vy
     sse = max(0.0, n * (vy - float(b @ c))) if k else max(0.0, sst)
     dof = n - rank
@@ -170,6 +178,7 @@ def solve_one(n: int, my: float, vy: float, mx, cxy, cxx_flat, k: int, max_terms
         y_mean=float(my),
         sse=float(sse),
         sst=float(sst),
+        cond_no=cond_no,
     )
     ok = dof > 0
     sigma2 = sse / dof if ok else None

@@ -8,15 +8,18 @@ so the number of Spark jobs does not grow with the number of entities.
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from panelcast.operators import ols
+from panelcast.operators.diagnostics import residual_diagnostics
 from panelcast.operators import ratings as R
 from panelcast.plans import specs as SP
 from panelcast.plans.study import TOTAL_LABEL, Study
-from panelcast.session import output_dir, shared_dir
+from panelcast.session import materialize, output_dir
 from panelcast.sources.sinks import csv_sink
 
 BASELINE_SPEC = "entity_baseline_dummy"
@@ -31,23 +34,33 @@ BENCHMARK_YIELD = 49.8
 class Models:
     """The fitted models of the study over one folder of landed tables."""
 
-    def __init__(self, spark: SparkSession, folder: str, inference: bool = False):
+    def __init__(self, spark: SparkSession, folder: str):
         self.study = Study(spark, folder)
         self.specs = self.study.table("model_specs")
         self.k = SP.max_terms(self.specs)
-        self.rows = SP.spec_rows(self.study.model_panel(), self.specs)
-        self.inference = inference
+        # The panel has one row per entity and year; it is written once to the
+        # shared checkpoint folder so every fit, score and join of the job
+        # reads it instead of recomputing the whole feature pipeline.
+        self.panel = materialize(self.study.model_panel(), "model-panel")
+        self.rows = SP.spec_rows(self.panel, self.specs)
+
+    @cached_property
+    def models(self) -> DataFrame:
+        """Model table of every specification and group, with inference,
+        fitted in one aggregation and checkpointed for the job's branches."""
+        design = self.rows.where("is_train").select("scope", "spec", "state", "terms", "x", "y", "year")
+        extra = {"first_year": F.min("year"), "last_year": F.max("year")}
+        fitted = ols.fit(design, ["scope", "spec", "state"], self.k, extra, inference=True)
+        return materialize(fitted, "models")
 
     def fits(self, scope: str | None = None, spec: str | None = None) -> DataFrame:
         """Model table, one row per (spec, state) with a training row."""
-        rows = self.rows
+        models = self.models
         if scope:
-            rows = rows.where(F.col("scope") == scope)
+            models = models.where(F.col("scope") == scope)
         if spec:
-            rows = rows.where(F.col("spec") == spec)
-        design = rows.where("is_train").select("spec", "state", "terms", "x", "y", "year")
-        extra = {"first_year": F.min("year"), "last_year": F.max("year")}
-        return ols.fit(design, ["spec", "state"], self.k, extra, self.inference)
+            models = models.where(F.col("spec") == spec)
+        return models.drop("scope")
 
     def holdout_rows(self) -> DataFrame:
         return self.rows.where("is_holdout").select(
@@ -116,7 +129,7 @@ def entity_coefficients(spark: SparkSession, folder: str) -> DataFrame:
 def ols_inference(spark: SparkSession, folder: str) -> DataFrame:
     """Per model and term: coefficient, standard error, t, p and 95% interval,
     with the model's F test, log-likelihood, AIC and BIC."""
-    m = Models(spark, folder, inference=True)
+    m = Models(spark, folder)
     models = m.backtested_models().where(
         (F.col("spec").isin(BASELINE_SPEC, AUGMENTED_SPEC)) | (F.col("state") == TOTAL_LABEL)
     )
@@ -141,9 +154,7 @@ def ols_inference(spark: SparkSession, folder: str) -> DataFrame:
              "f_stat", "f_p_value", "llf", "aic", "bic")
 
 
-def training_residuals(spark: SparkSession, folder: str) -> DataFrame:
-    """Fitted value and residual of every training row of every model."""
-    m = Models(spark, folder)
+def _residuals(m: Models) -> DataFrame:
     models = m.backtested_models().select("spec", "state", "coef")
     train = m.rows.where("is_train").select("spec", "state", "year", "x", F.col("y").alias("actual"))
     fitted = ols.linear_predictor(F.col("coef"), F.col("x"))
@@ -154,6 +165,21 @@ def training_residuals(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def training_residuals(spark: SparkSession, folder: str) -> DataFrame:
+    """Fitted value and residual of every training row of every model."""
+    return _residuals(Models(spark, folder))
+
+
+def ols_diagnostics(spark: SparkSession, folder: str) -> DataFrame:
+    """Residual diagnostics of every fitted model: Durbin-Watson, skewness,
+    kurtosis, Jarque-Bera and omnibus tests, and the design's condition
+    number."""
+    m = Models(spark, folder)
+    models = m.backtested_models().select("spec", "state", "cond_no")
+    diag = residual_diagnostics(_residuals(m), ["spec", "state"], "year")
+    return diag.join(models, ["spec", "state"], "inner")
+
+
 def holdout_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Forecasts of the holdout-year rows by each fitted model."""
     m = Models(spark, folder)
@@ -263,8 +289,7 @@ def forward_feature_selection(
         (F.col("state") == TOTAL_LABEL) & F.col("year").between(*window)
     )
     values = SP.term_map(panel)
-    shared_dir(spark)
-    panel = panel.withColumn("_values", values).select("year", "_values").checkpoint(eager=True)
+    panel = materialize(panel.withColumn("_values", values).select("year", "_values"), "selection-panel")
     k_max = len(base_terms) + len(candidates)
 
     def fit_sets(cands: list[str | None], chosen: list[str]) -> DataFrame:

@@ -64,7 +64,7 @@ def spec_rows(
     values = term_map(panel)
     spec_cols = specs.select("spec", "scope", "target", "terms", "train_from", "train_to", "holdout_year")
     rows = panel.withColumn("_values", values).withColumn("scope", scope)
-    joined = rows.join(bounded_broadcast(spec_cols, 10_000), "scope", "inner")
+    joined = rows.join(bounded_broadcast(spec_cols), "scope", "inner")
     x = term_values(F.col("terms"), F.col("_values"))
     y = F.try_element_at(F.col("_values"), F.col("target"))
     p = F.col(period)

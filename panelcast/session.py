@@ -56,3 +56,14 @@ def shared_dir(spark: SparkSession) -> str:
 def output_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for the outputs of one job run, under the shared folder."""
     return f"{shared_dir(spark)}/panelcast-out/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as Parquet under the shared folder and read it back.
+
+    Cuts the lineage of a small intermediate that several branches of a job
+    reuse, in a single pass over the plan; the files survive executor loss.
+    """
+    path = output_dir(df.sparkSession, name)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -95,9 +95,7 @@ def parse_climate_lines(lines: DataFrame, state_codes: DataFrame) -> DataFrame:
             F.posexplode(F.slice("tokens", 1, 12)).alias("pos", "token"),
         )
     )
-    codes = bounded_broadcast(
-        state_codes.select(F.col("code").alias("state_code"), "state_alpha"), max_rows=10_000
-    )
+    codes = bounded_broadcast(state_codes.select(F.col("code").alias("state_code"), "state_alpha"))
     return accepted.join(codes, "state_code", "inner").select(
         "source",
         "state_code",
@@ -111,7 +109,7 @@ def parse_climate_lines(lines: DataFrame, state_codes: DataFrame) -> DataFrame:
 
 def unmapped_climate_lines(lines: DataFrame, state_codes: DataFrame) -> DataFrame:
     """Lines that pass every format rule but whose code has no state."""
-    codes = bounded_broadcast(state_codes.select(F.col("code").alias("state_code")), max_rows=10_000)
+    codes = bounded_broadcast(state_codes.select(F.col("code").alias("state_code")))
     return (
         classify_climate_lines(lines)
         .where(F.col("reason").isNull())
