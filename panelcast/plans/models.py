@@ -324,41 +324,56 @@ def forward_feature_selection(
     return spark.createDataFrame(steps, schema)
 
 
-def rolling_origin_backtest(
-    spark: SparkSession,
-    folder: str,
-    spec: str = BASELINE_SPEC,
+def rolling_origin(
+    rows: DataFrame,
+    keys: list[str],
+    max_terms: int,
     origins: tuple[int, int] = (2000, 2020),
     first_year: int = 1988,
     min_rows: int = 5,
 ) -> DataFrame:
-    """Per state and holdout year h: fit on complete rows from ``first_year``
-    to h - 1 and forecast h.
+    """Per entity (``keys``) and holdout year h: fit on complete rows from
+    ``first_year`` to h - 1 and forecast h.
 
-    Each training row is repeated once per origin it serves, so all
-    (state, origin) models are fitted in the same aggregation.
+    ``rows`` are spec rows (``terms``, ``x``, ``y``, ``year``).  Each training
+    row is repeated once per origin it serves, at most one per origin, so all
+    (entity, origin) models are fitted in the same aggregation.
     """
-    m = Models(spark, folder)
-    rows = m.rows.where((F.col("spec") == spec) & (F.col("scope") == SP.ENTITY))
     lo, hi = origins
     complete = rows.where(SP.all_present(F.col("x")))
     train = complete.where(F.col("y").isNotNull() & (F.col("year") >= first_year) & (F.col("year") <= hi - 1))
     train = train.withColumn(
         "holdout_year", F.explode(F.sequence(F.greatest(F.lit(lo), F.col("year") + 1), F.lit(hi)))
     )
-    models = ols.fit(train.select("state", "holdout_year", "terms", "x", "y"), ["state", "holdout_year"], m.k)
-    models = models.where(F.col("n_obs") >= min_rows)
+    fitted = ols.fit(train.select(*keys, "holdout_year", "terms", "x", "y"), [*keys, "holdout_year"], max_terms)
+    fitted = fitted.where(F.col("n_obs") >= min_rows)
     target = complete.where(F.col("year").between(lo, hi)).select(
-        "state", F.col("year").alias("holdout_year"), "x", F.col("y").alias("actual")
+        *keys, F.col("year").alias("holdout_year"), "x", F.col("y").alias("actual")
     )
-    scored = models.join(target, ["state", "holdout_year"], "inner").withColumn(
+    scored = fitted.join(target, [*keys, "holdout_year"], "inner").withColumn(
         "forecast", ols.linear_predictor(F.col("coef"), F.col("x"))
     )
     return scored.select(
-        "state", "holdout_year", "n_obs", "forecast", "actual", (F.col("forecast") - F.col("actual")).alias("error")
+        *keys, "holdout_year", "n_obs", "forecast", "actual", (F.col("forecast") - F.col("actual")).alias("error")
     )
 
 
+def rolling_origin_backtest(spark: SparkSession, folder: str, spec: str = BASELINE_SPEC) -> DataFrame:
+    """Per state and holdout year 2000-2020: fit on all earlier years from
+    1988 and forecast that year."""
+    m = Models(spark, folder)
+    rows = m.rows.where((F.col("spec") == spec) & (F.col("scope") == SP.ENTITY))
+    return rolling_origin(rows, ["state"], m.k)
+
+
+def county_rolling_origin_backtest(spark: SparkSession, folder: str, spec: str = BASELINE_SPEC) -> DataFrame:
+    """The rolling-origin backtest for every county and commodity at once."""
+    study = Study(spark, folder)
+    specs = study.table("model_specs").where(F.col("spec") == spec)
+    rows = SP.spec_rows(study.county_panel(), specs, entity="state_alpha", scope=F.lit(SP.ENTITY))
+    return rolling_origin(rows, ["state_alpha", "county_ansi", "commodity_desc"], SP.max_terms(specs))
+
+
 def county_backtest(
     spark: SparkSession,
     folder: str,
