@@ -25,16 +25,24 @@ column expression.
 from __future__ import annotations
 
 import math
+import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from panelcast.operators import stats
 from panelcast.operators.stats import f_upper_p, t_quantile, t_two_sided_p
 
+# The per-group solve runs in Python workers; shipping this module and the
+# distribution tails by value means executors need only numpy and pandas.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+cloudpickle.register_pickle_by_value(stats)
+
 INTERCEPT = "Intercept"
 
 # Relative eigenvalue of the term correlation matrix below which a direction
