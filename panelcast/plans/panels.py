@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from panelcast.operators import ratings as R
+from panelcast.operators.panel import edge_rows
 from panelcast.operators.rollup import plain_mean, weighted_mean, weighted_rollup
 from panelcast.operators.shortfall import mean_and_quantile
 from panelcast.plans import specs as SP
@@ -135,7 +136,7 @@ def rollup_vs_published_yield(spark: SparkSession, folder: str) -> DataFrame:
 def latest_periods(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
     """The ``n`` latest years of the national total rows, oldest first."""
     us = Study(spark, folder).entity_panel().where(F.col("state") == TOTAL_LABEL)
-    return us.orderBy(F.col("year").desc()).limit(n).orderBy("year")
+    return edge_rows(us, ["year"], n, last=True)
 
 
 def model_panel(spark: SparkSession, folder: str) -> DataFrame:
