@@ -4,14 +4,14 @@ condition records, and the annual features merged batch by batch.
 State lives in three keyed logs under one folder:
 
 * ``clean_log``  - per batch, the latest revision of every rating key the
-  batch touched (partitioned by year),
+  batch touched (partitioned by year and week),
 * ``weekly_log`` - per batch, the recomputed rows of the touched entity-weeks,
 * ``annual_log`` - per batch, the recomputed rows of the touched entity-years.
 
 A batch first reduces its own rows to one winner per rating key (a grouped
 ``max_by``, so repeated loads collapse map-side), then recomputes only the
-entity-weeks and entity-years it touched, from the clean log of the touched
-years.  The current tables are the latest logged row per key.
+entity-weeks and entity-years it touched, reading only the touched weeks
+(or the season weeks) of the clean log.  The current tables are the latest logged row per key.
 """
 
 from __future__ import annotations
@@ -37,25 +37,40 @@ CONDITION_COLUMNS = [
 
 
 def merge_condition_batch(
-    batch: DataFrame, batch_id: int, state_dir: str, weekly: bool = True, annual: bool = False
+    batch: DataFrame,
+    batch_id: int,
+    state_dir: str,
+    weekly: bool = True,
+    annual: bool = False,
+    season_weeks: tuple[int, int] = (24, 35),
 ) -> None:
-    """Merge one batch of landed condition records into the logs."""
+    """Merge one batch of landed condition records into the logs.
+
+    The clean log is partitioned by year and week, so recomputing the
+    touched entity-weeks reads only the touched weeks, and recomputing the
+    touched entity-years reads only the ``season_weeks`` the annual features
+    use.
+    """
     spark = batch.sparkSession
     rows = condition_rows(batch).where(F.col("year").isNotNull() & F.col("week").isNotNull())
     clean_path = f"{state_dir}/{CLEAN_LOG}"
-    L.write_batch(latest_per_key(rows), clean_path, batch_id, ["year"])
+    L.write_batch(latest_per_key(rows), clean_path, batch_id, ["year", "week"])
     changed = L.read_log(spark, clean_path).where(F.col(L.BATCH) == batch_id)
-    # The touched years are a short list (one per season) and prune the log scan.
-    years = [r["year"] for r in changed.select("year").distinct().collect()]
-    if not years:
+    # The touched (year, week) pairs are a short list: at most one per week of each season.
+    touched_weeks = changed.select("year", "week").distinct().collect()
+    if not touched_weeks:
         return
+    years = sorted({r["year"] for r in touched_weeks})
     history = L.read_log(spark, clean_path, upto=batch_id).where(F.col("year").isin(years)).drop(L.BATCH)
-    current = L.latest(history, CONDITION_KEY, order=["loaded_at", "record_id"])
     if weekly:
+        weeks = sorted({r["week"] for r in touched_weeks})
+        current = L.latest(history.where(F.col("week").isin(weeks)), CONDITION_KEY, order=["loaded_at", "record_id"])
         touched = changed.select(*ENTITY_WEEK).distinct()
         rows_w = R.weekly_compact(current.join(touched, ENTITY_WEEK, "left_semi"), ENTITY_WEEK)
         L.write_batch(rows_w, f"{state_dir}/{WEEKLY_LOG}", batch_id, ["year"])
     if annual:
+        lo, hi = season_weeks
+        current = L.latest(history.where(F.col("week").between(lo, hi)), CONDITION_KEY, order=["loaded_at", "record_id"])
         touched = changed.select(*ENTITY_YEAR).distinct()
         weeks = R.weekly_compact(current.join(touched, ENTITY_YEAR, "left_semi"), ENTITY_WEEK)
         L.write_batch(R.annual_features(weeks, ENTITY_YEAR), f"{state_dir}/{ANNUAL_LOG}", batch_id, ["year"])
