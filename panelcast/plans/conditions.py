@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from panelcast.functions.parsing import integral_or_null, normalize_entity
 from panelcast.operators import ratings as R
 from panelcast.operators.rollup import weighted_rollup
-from panelcast.plans.study import CONDITION_COLUMNS, ENTITY_YEAR, STUDY_COMMODITY, Study
+from panelcast.plans.study import CONDITION_COLUMNS, STUDY_COMMODITY, Study
 from panelcast.session import output_dir
 from panelcast.sources.conditions import CONDITION_KEY, ENTITY_WEEK, condition_rows
 from panelcast.sources.sinks import parquet_sink, save_by_extension
@@ -137,7 +137,6 @@ def collapse_duplicate_periods(spark: SparkSession, folder: str) -> DataFrame:
 
 
 __all__ = [
-    "ENTITY_YEAR",
     "collapse_duplicate_periods",
     "condition_annual_features",
     "condition_features",

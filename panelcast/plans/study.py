@@ -27,7 +27,6 @@ from pyspark.sql import functions as F
 from panelcast.functions.measures import ACRE_TO_HA, BU_ACRE_TO_T_HA
 from panelcast.functions.parsing import normalize_entity
 from panelcast.operators import ratings as R
-from panelcast.operators.lookup import bounded_broadcast
 from panelcast.operators.rollup import append_total_rows, weighted_rollup
 from panelcast.operators.shortfall import tail_shortfall
 from panelcast.plans import weather as W
@@ -303,7 +302,3 @@ MODEL_PANEL_COLUMNS = [
 
 EXPLORATION_COLUMNS = ["year", "yield_bu_acre", "harvest_ha", "acres_harvested", *R.ANNUAL_FEATURES]
 
-
-def lookup(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
-    """Broadcast a lookup table of checked size."""
-    return bounded_broadcast(df, max_rows)
