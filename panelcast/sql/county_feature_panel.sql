@@ -38,11 +38,11 @@ cweather_w AS (
 ),
 s_p AS (
   SELECT page_id, request, page_no, fetched_at, http_status, body,
-    http_status = 200 AND coalesce(json_valid(body) AND json_type(body) = 'OBJECT', false) AS counts
+    http_status = 200 AND CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' ELSE false END AS counts
   FROM survey_pages
 ), s_w AS (
   SELECT *, row_number() OVER (PARTITION BY request, page_no ORDER BY counts DESC, fetched_at DESC, page_id DESC) AS rn,
-    CASE WHEN counts AND json_type(body, '$.data') = 'ARRAY' THEN json_array_length(body, '$.data') ELSE 0 END AS n_records
+    CASE WHEN NOT counts THEN 0 WHEN json_type(body, '$.data') = 'ARRAY' THEN json_array_length(body, '$.data') ELSE 0 END AS n_records
   FROM s_p
 ), s_raw AS (
   SELECT page_id, unnest(CAST(json_extract(body, '$.data') AS JSON[])) AS rec, unnest(range(CAST(n_records AS BIGINT))) AS record_pos
