@@ -3,14 +3,15 @@ the monthly and summer weather tables."""
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.plans.study import Study
 from panelcast.plans.weather import monthly_wide
 from panelcast.session import output_dir
+from panelcast.sources.climate import accepted_months, classify_with_states
 from panelcast.sources.climate import climate_line_rejects as _rejects
-from panelcast.sources.climate import unmapped_climate_lines
 from panelcast.sources.sinks import parquet_sink
 
 
@@ -23,9 +24,14 @@ def climate_lines_parse(spark: SparkSession, folder: str, out: str | None = None
     out = out or output_dir(spark, "climate_lines_parse")
     study = Study(spark, folder)
     lines = study.landed("climate_lines", ["source", "line"])
-    quarantine = _rejects(lines).unionByName(unmapped_climate_lines(lines, study.table("state_codes")))
-    parquet_sink(quarantine, f"{out}/quarantine")
-    parquet_sink(study.climate_long, f"{out}/parsed")
+    # Both outputs come from one classification; the persisted copy is
+    # rebuilt from its lineage if an executor holding it is lost.
+    classified = classify_with_states(lines, study.table("state_codes")).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        parquet_sink(classified.where(F.col("reason").isNotNull()).select("source", "line", "reason"), f"{out}/quarantine")
+        parquet_sink(accepted_months(classified), f"{out}/parsed")
+    finally:
+        classified.unpersist()
     return spark.read.parquet(f"{out}/parsed")
 
 

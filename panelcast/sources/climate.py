@@ -84,26 +84,35 @@ def parse_climate_lines(lines: DataFrame, state_codes: DataFrame) -> DataFrame:
     Sentinel values are kept as ordinary numbers and repeated lines give
     repeated rows; codes missing from ``state_codes`` are dropped.
     """
-    accepted = (
-        classify_climate_lines(lines)
-        .where(F.col("reason").isNull())
+    return accepted_months(classify_with_states(lines, state_codes))
+
+
+def classify_with_states(lines: DataFrame, state_codes: DataFrame) -> DataFrame:
+    """Classified lines with ``state_alpha`` joined on; a line that passes
+    every format rule but has no state gets the reason ``unmapped_code``."""
+    codes = bounded_broadcast(state_codes.select(F.col("code").alias("state_code"), "state_alpha"))
+    joined = classify_climate_lines(lines).join(codes, "state_code", "left")
+    return joined.withColumn(
+        "reason",
+        F.when(F.col("reason").isNull() & F.col("state_alpha").isNull(), F.lit("unmapped_code")).otherwise(
+            F.col("reason")
+        ),
+    )
+
+
+def accepted_months(classified: DataFrame) -> DataFrame:
+    """One row per accepted classified line and month."""
+    return (
+        classified.where(F.col("reason").isNull())
         .select(
-            "source",
-            "state_code",
-            "division",
-            "year",
+            "source", "state_code", "state_alpha", "division", "year",
             F.posexplode(F.slice("tokens", 1, 12)).alias("pos", "token"),
         )
-    )
-    codes = bounded_broadcast(state_codes.select(F.col("code").alias("state_code"), "state_alpha"))
-    return accepted.join(codes, "state_code", "inner").select(
-        "source",
-        "state_code",
-        "state_alpha",
-        "division",
-        "year",
-        (F.col("pos") + 1).alias("month"),
-        F.col("token").cast("double").alias("value"),
+        .select(
+            "source", "state_code", "state_alpha", "division", "year",
+            (F.col("pos") + 1).alias("month"),
+            F.col("token").cast("double").alias("value"),
+        )
     )
 
 
