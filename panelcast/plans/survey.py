@@ -3,6 +3,7 @@ yield and area series."""
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,9 +32,20 @@ def survey_pages_parse(spark: SparkSession, folder: str, out: str | None = None)
     """
     out = out or output_dir(spark, "survey_pages_parse")
     pages = Study(spark, folder).landed("survey_pages", SURVEY_PAGE_COLUMNS)
-    rejects = S.page_rejects(pages).where(F.col("reason").isin("http_error", "bad_json"))
-    parquet_sink(rejects, f"{out}/quarantine")
-    parquet_sink(S.survey_records(pages).select(*S.RECORD_COLUMNS, "year_text"), f"{out}/records")
+    # One classification feeds both outputs; only page keys and the parsed
+    # document are kept, not the raw bodies, and a lost copy is recomputed.
+    classified = (
+        S.classify_pages(pages)
+        .select("page_id", "request", "page_no", "reason", "doc")
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
+    try:
+        rejects = classified.where(F.col("reason").isin("http_error", "bad_json"))
+        parquet_sink(rejects.select("page_id", "request", "page_no", "reason"), f"{out}/quarantine")
+        records = S.records_of(classified.where(F.col("reason").isNull()))
+        parquet_sink(records.select(*S.RECORD_COLUMNS, "year_text"), f"{out}/records")
+    finally:
+        classified.unpersist()
     written = spark.read.parquet(f"{out}/records")
     S.check_required_fields(written)
     return written.select(*S.RECORD_COLUMNS)
