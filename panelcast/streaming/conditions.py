@@ -4,7 +4,7 @@ condition records, and the annual features merged batch by batch.
 State lives in three keyed logs under one folder:
 
 * ``clean_log``  - per batch, the latest revision of every rating key the
-  batch touched (partitioned by year and week),
+  batch touched (partitioned by year, sorted by week),
 * ``weekly_log`` - per batch, the recomputed rows of the touched entity-weeks,
 * ``annual_log`` - per batch, the recomputed rows of the touched entity-years.
 
@@ -46,15 +46,18 @@ def merge_condition_batch(
 ) -> None:
     """Merge one batch of landed condition records into the logs.
 
-    The clean log is partitioned by year and week, so recomputing the
-    touched entity-weeks reads only the touched weeks, and recomputing the
-    touched entity-years reads only the ``season_weeks`` the annual features
-    use.
+    The clean log is partitioned by year and sorted by week within its
+    files, so recomputing the touched entity-weeks reads the touched weeks,
+    and recomputing the touched entity-years the ``season_weeks`` the annual
+    features use, skipping other weeks by row-group statistics.
     """
     spark = batch.sparkSession
     rows = condition_rows(batch).where(F.col("year").isNotNull() & F.col("week").isNotNull())
     clean_path = f"{state_dir}/{CLEAN_LOG}"
-    L.write_batch(latest_per_key(rows), clean_path, batch_id, ["year", "week"])
+    # Folders by year, rows sorted by week within each file, so reads of a
+    # few weeks skip the rest by row-group statistics.
+    winners = latest_per_key(rows).sortWithinPartitions("year", "week")
+    L.write_batch(winners, clean_path, batch_id, ["year"])
     changed = L.read_log(spark, clean_path).where(F.col(L.BATCH) == batch_id)
     # The touched (year, week) pairs are a short list: at most one per week of each season.
     touched_weeks = changed.select("year", "week").distinct().collect()
