@@ -114,14 +114,3 @@ def accepted_months(classified: DataFrame) -> DataFrame:
             F.col("token").cast("double").alias("value"),
         )
     )
-
-
-def unmapped_climate_lines(lines: DataFrame, state_codes: DataFrame) -> DataFrame:
-    """Lines that pass every format rule but whose code has no state."""
-    codes = bounded_broadcast(state_codes.select(F.col("code").alias("state_code")))
-    return (
-        classify_climate_lines(lines)
-        .where(F.col("reason").isNull())
-        .join(codes, "state_code", "left_anti")
-        .select("source", "line", F.lit("unmapped_code").alias("reason"))
-    )
