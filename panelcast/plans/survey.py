@@ -4,7 +4,7 @@ yield and area series."""
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelcast.plans.study import FEATURE_YEARS, STUDY_STATES, SURVEY_PAGE_COLUMNS, Study
@@ -97,26 +97,37 @@ def national_yield_series(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def forecast_vs_final(spark: SparkSession, folder: str) -> DataFrame:
-    """Each in-season forecast against the final annual estimate."""
+    """Each in-season forecast against the final annual estimate.
+
+    One aggregation per (series, year, period), combined map-side, then a
+    window over the aggregated rows of each series-year attaches the final to
+    its forecasts; the pages are parsed once.
+    """
+    period = F.col("reference_period_desc")
+    is_final = period == "YEAR"
+    is_forecast = period.startswith("YEAR - ") & period.endswith("FORECAST")
     recs = Study(spark, folder).survey_records.where(
-        F.col("agg_level_desc").isin("STATE", "NATIONAL") & F.col("year").isNotNull() & F.col("value").isNotNull()
+        F.col("agg_level_desc").isin("STATE", "NATIONAL")
+        & F.col("year").isNotNull()
+        & F.col("value").isNotNull()
+        & (is_final | is_forecast)
     )
     keys = ["state_alpha", "commodity_desc", "statisticcat_desc", "year"]
-    period = F.col("reference_period_desc")
-    finals = recs.where(period == "YEAR").groupBy(*keys).agg(F.avg("value").alias("final"))
-    forecasts = (
-        recs.where(period.startswith("YEAR - ") & period.endswith("FORECAST"))
-        .groupBy(*keys, "reference_period_desc")
-        .agg(F.avg("value").alias("forecast"))
-    )
+    per_period = recs.groupBy(*keys, "reference_period_desc").agg(F.avg("value").alias("mean"))
+    w = Window.partitionBy(*keys)
+    with_final = per_period.withColumn("final", F.max(F.when(is_final, F.col("mean"))).over(w))
     revision = F.col("final") - F.col("forecast")
-    return forecasts.join(finals, keys, "inner").select(
-        *keys,
-        "reference_period_desc",
-        "forecast",
-        "final",
-        revision.alias("revision"),
-        F.when(F.col("final") != 0, 100.0 * revision / F.col("final")).alias("revision_pct"),
+    return (
+        with_final.where(~is_final & F.col("final").isNotNull())
+        .withColumnRenamed("mean", "forecast")
+        .select(
+            *keys,
+            "reference_period_desc",
+            "forecast",
+            "final",
+            revision.alias("revision"),
+            F.when(F.col("final") != 0, 100.0 * revision / F.col("final")).alias("revision_pct"),
+        )
     )
 
 
