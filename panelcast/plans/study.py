@@ -135,40 +135,52 @@ class Study:
             .withColumn("harvest_ha", F.col("acres_harvested") * F.lit(ACRE_TO_HA))
         )
 
-    def state_yield_area(self, states=STUDY_STATES, years=FEATURE_YEARS) -> DataFrame:
-        """State yield (BU / ACRE) and harvested acres of the study commodity."""
-        recs = self.survey_records.where(
-            (F.col("agg_level_desc") == "STATE")
-            & (F.col("commodity_desc") == STUDY_COMMODITY)
+    def study_series(self, states=STUDY_STATES, years=FEATURE_YEARS) -> DataFrame:
+        """State yield and area of the study states and the published national
+        yield, from one aggregation over the survey records.
+
+        Rows are keyed by (agg_level_desc, state, year), with a NULL state on
+        the national rows.  Jobs that need both
+        the state and the national series filter this one table, so the pages
+        are parsed once and the shared exchange is reused.
+        """
+        level, stat, unit = F.col("agg_level_desc"), F.col("statisticcat_desc"), F.col("unit_desc")
+        state_rows = (
+            (level == "STATE")
             & F.col("state_alpha").isin(list(states))
-            & F.col("year").between(*years)
-            & F.col("statisticcat_desc").isin("YIELD", "AREA HARVESTED")
+            & stat.isin("YIELD", "AREA HARVESTED")
         )
-        is_yield = (F.col("statisticcat_desc") == "YIELD") & (F.col("unit_desc") == YIELD_UNIT)
-        is_area = (F.col("statisticcat_desc") == "AREA HARVESTED") & (F.col("unit_desc") == AREA_UNIT)
+        national_rows = (
+            (level == "NATIONAL") & (stat == "YIELD") & (unit == YIELD_UNIT)
+            & (F.col("reference_period_desc") == "YEAR")
+        )
+        recs = self.survey_records.where(
+            (F.col("commodity_desc") == STUDY_COMMODITY) & F.col("year").between(*years) & (state_rows | national_rows)
+        )
+        is_yield = (stat == "YIELD") & (unit == YIELD_UNIT)
+        is_area = (stat == "AREA HARVESTED") & (unit == AREA_UNIT)
         acres = F.coalesce(F.sum(F.when(is_area, F.col("value"))), F.lit(0.0))
+        state = F.when(level == "STATE", F.col("state_alpha")).alias("state")
+        return recs.groupBy("agg_level_desc", state, "year").agg(
+            F.avg(F.when(is_yield, F.col("value"))).alias("yield_bu_acre"),
+            F.round(acres).cast("long").alias("acres_harvested"),
+        )
+
+    def state_yield_area(self, states=STUDY_STATES, years=FEATURE_YEARS) -> DataFrame:
+        """State yield (BU / ACRE) and harvested acres of the study commodity."""
         return (
-            recs.groupBy(F.col("state_alpha").alias("state"), "year")
-            .agg(
-                F.avg(F.when(is_yield, F.col("value"))).alias("yield_bu_acre"),
-                F.round(acres).cast("long").alias("acres_harvested"),
-            )
+            self.study_series(states, years)
+            .where(F.col("agg_level_desc") == "STATE")
+            .select("state", "year", "yield_bu_acre", "acres_harvested")
             .withColumn("harvest_ha", F.col("acres_harvested") * F.lit(ACRE_TO_HA))
         )
 
     def national_yield(self, years=FEATURE_YEARS) -> DataFrame:
         """Published national yield per year, in bu/acre and t/ha."""
-        recs = self.survey_records.where(
-            (F.col("agg_level_desc") == "NATIONAL")
-            & (F.col("commodity_desc") == STUDY_COMMODITY)
-            & (F.col("statisticcat_desc") == "YIELD")
-            & (F.col("unit_desc") == YIELD_UNIT)
-            & (F.col("reference_period_desc") == "YEAR")
-            & F.col("year").between(*years)
-        )
         return (
-            recs.groupBy("year")
-            .agg(F.avg("value").alias("yield_bu_acre"))
+            self.study_series(STUDY_STATES, years)
+            .where(F.col("agg_level_desc") == "NATIONAL")
+            .select("year", "yield_bu_acre")
             .withColumn("yield_t_ha", F.col("yield_bu_acre") * F.lit(BU_ACRE_TO_T_HA))
         )
 
