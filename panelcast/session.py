@@ -67,3 +67,30 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     path = output_dir(df.sparkSession, name)
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+class Stage:
+    """Written intermediates of one job run, under the shared folder.
+
+    ``write`` stores a table once and reads it back, so later steps neither
+    recompute it nor depend on the executors that made it; a second write under
+    the same name adds rows.  ``drop`` removes tables of this run that no later
+    step reads.
+    """
+
+    def __init__(self, spark: SparkSession, name: str):
+        self.spark = spark
+        self.root = output_dir(spark, name)
+        self._made: dict[str, str] = {}
+
+    def write(self, df: DataFrame, name: str) -> DataFrame:
+        path = self._made.setdefault(name, f"{self.root}/{name}")
+        df.write.mode("append").parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def drop(self, *names: str) -> None:
+        hadoop = self.spark._jvm.org.apache.hadoop.fs
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        for name in names:
+            path = hadoop.Path(self._made.pop(name))
+            path.getFileSystem(conf).delete(path, True)
