@@ -1,41 +1,35 @@
 """Tail probabilities of the t and F distributions, for model inference.
 
-Both reduce to the regularised incomplete beta function, evaluated with the
-continued fraction of Numerical Recipes (modified Lentz).  They run inside the
-per-model solve, on one row per fitted model.
+Both reduce to the regularised incomplete beta function, evaluated by its
+continued fraction.  They run inside the per-model solve, on one row per fitted model.
 """
 
 from __future__ import annotations
 
 import math
 
-_EPS = 1e-15
-_TINY = 1e-300
+def _fraction(a: float, b: float, x: float) -> float:
+    """1 / (1 + d1 / (1 + d2 / (1 + ...))) with the coefficients of DLMF 8.17.22.
 
+    The fraction is evaluated from the inside out, at twice the depth each
+    time, until two depths agree.
+    """
 
-def _beta_cf(a: float, b: float, x: float) -> float:
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c, d = 1.0, 1.0 - qab * x / qap
-    d = 1.0 / (d if abs(d) > _TINY else _TINY)
-    h = d
-    for m in range(1, 500):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > _TINY else _TINY)
-        c = 1.0 + aa / c
-        c = c if abs(c) > _TINY else _TINY
-        h *= d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > _TINY else _TINY)
-        c = 1.0 + aa / c
-        c = c if abs(c) > _TINY else _TINY
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < _EPS:
-            break
-    return h
+    def coefficient(k: int) -> float:
+        m = k // 2
+        if k % 2:
+            return -(a + m) * (a + b + m) * x / ((a + 2 * m) * (a + 2 * m + 1))
+        return m * (b - m) * x / ((a + 2 * m - 1) * (a + 2 * m))
+
+    before, depth = math.nan, 16
+    while depth <= 1 << 20:
+        value = 1.0
+        for k in range(depth, 0, -1):
+            value = 1.0 + coefficient(k) / value
+        if abs(value - before) <= 1e-14 * abs(value):
+            return 1.0 / value
+        before, depth = value, 2 * depth
+    raise ArithmeticError(f"the incomplete beta function does not converge for a={a}, b={b}, x={x}")
 
 
 def betainc(a: float, b: float, x: float) -> float:
@@ -47,8 +41,8 @@ def betainc(a: float, b: float, x: float) -> float:
     ln_front = math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b) + a * math.log(x) + b * math.log1p(-x)
     front = math.exp(ln_front)
     if x < (a + 1.0) / (a + b + 2.0):
-        return front * _beta_cf(a, b, x) / a
-    return 1.0 - front * _beta_cf(b, a, 1.0 - x) / b
+        return front * _fraction(a, b, x) / a
+    return 1.0 - front * _fraction(b, a, 1.0 - x) / b
 
 
 def t_two_sided_p(t: float, df: float) -> float:

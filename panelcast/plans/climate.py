@@ -3,7 +3,6 @@ the monthly and summer weather tables."""
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,14 +23,9 @@ def climate_lines_parse(spark: SparkSession, folder: str, out: str | None = None
     out = out or output_dir(spark, "climate_lines_parse")
     study = Study(spark, folder)
     lines = study.landed("climate_lines", ["source", "line"])
-    # Both outputs come from one classification; the persisted copy is
-    # rebuilt from its lineage if an executor holding it is lost.
-    classified = classify_with_states(lines, study.table("state_codes")).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        parquet_sink(classified.where(F.col("reason").isNotNull()).select("source", "line", "reason"), f"{out}/quarantine")
-        parquet_sink(accepted_months(classified), f"{out}/parsed")
-    finally:
-        classified.unpersist()
+    classified = classify_with_states(lines, study.table("state_codes"))
+    parquet_sink(classified.where(F.col("reason").isNotNull()).select("source", "line", "reason"), f"{out}/quarantine")
+    parquet_sink(accepted_months(classified), f"{out}/parsed")
     return spark.read.parquet(f"{out}/parsed")
 
 

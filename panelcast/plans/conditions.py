@@ -12,7 +12,7 @@ from panelcast.operators.rollup import weighted_rollup
 from panelcast.plans.study import CONDITION_COLUMNS, STUDY_COMMODITY, Study
 from panelcast.session import output_dir
 from panelcast.sources.conditions import CONDITION_KEY, ENTITY_WEEK, condition_rows
-from panelcast.sources.sinks import parquet_sink, save_by_extension
+from panelcast.sources.sinks import parquet_sink, read_back_csv, save_by_extension
 
 
 def condition_records_clean(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
@@ -49,7 +49,7 @@ def condition_annual_features(
     _, annual = condition_features(spark, folder)
     written = save_by_extension(annual, out)
     if written.lower().endswith(".csv"):
-        return spark.read.schema(annual.schema).option("header", True).csv(written)
+        return read_back_csv(spark, written, annual.schema)
     return spark.read.parquet(written)
 
 

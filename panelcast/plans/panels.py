@@ -7,15 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from panelcast.functions.measures import ACRE_TO_HA
 from panelcast.operators import ratings as R
 from panelcast.operators.panel import edge_rows
 from panelcast.operators.rollup import plain_mean, weighted_mean, weighted_rollup
-from panelcast.operators.shortfall import mean_and_quantile
+from panelcast.operators.shortfall import mean_and_quantile, tail_shortfall
 from panelcast.plans import specs as SP
 from panelcast.plans.study import (
     FEATURE_YEARS,
     MODEL_PANEL_COLUMNS,
     PANEL_COLUMNS,
+    STUDY_STATES,
     TOTAL_LABEL,
     Study,
     dummy_of,
@@ -44,6 +46,35 @@ def jun_shortfall(spark: SparkSession, folder: str) -> DataFrame:
     return Study(spark, folder).entity_panel_detail().select("state", "year", "jun_shortfall")
 
 
+def june_rain_shortfall(spark: SparkSession, folder: str) -> DataFrame:
+    """Per study state and year: mean - June rainfall when that lies at or below
+    the state's tenth percentile, else 0: a drought regressor that knows no yield."""
+    rain = Study(spark, folder).weather.where(
+        F.col("state_alpha").isin(STUDY_STATES) & F.col("year").between(*FEATURE_YEARS)
+    )
+    rain = rain.select(F.col("state_alpha").alias("state"), "year", "prec_jun")
+    return tail_shortfall(rain, ["state"], "prec_jun")
+
+
+def final_crop_area(spark: SparkSession, folder: str) -> DataFrame:
+    """Final planted and harvested area per entity, crop and year; forecasts are left out."""
+    keys = ["agg_level_desc", "state_alpha", "county_ansi", "commodity_desc", "year"]
+    finals = Study(spark, folder).survey_records.where(
+        (F.col("reference_period_desc") == "YEAR")
+        & (F.col("unit_desc") == "ACRES")
+        & F.col("year").isNotNull()
+        & F.col("statisticcat_desc").isin("AREA PLANTED", "AREA HARVESTED")
+    )
+    mean = {s: F.avg(F.when(F.col("statisticcat_desc") == s, F.col("value"))) for s in ("AREA PLANTED", "AREA HARVESTED")}
+    planted, harvested = F.col("acres_planted"), F.col("acres_harvested")
+    return (
+        finals.groupBy(*keys)
+        .agg(mean["AREA PLANTED"].alias("acres_planted"), mean["AREA HARVESTED"].alias("acres_harvested"))
+        .withColumn("harvest_ha", harvested * ACRE_TO_HA)
+        .withColumn("harvested_share", F.when(planted != 0, harvested / planted))
+    )
+
+
 def jun_shortfall_approx(spark: SparkSession, folder: str) -> DataFrame:
     """County shortfall with an approximate tenth percentile, for very many
     groups: a bounded-size quantile sketch per group instead of a sort."""
@@ -153,13 +184,9 @@ def feature_coverage(spark: SparkSession, folder: str, min_pairs: int = 5) -> Da
     """Per rating feature: complete pairs with the target, all rows, whether
     the pairs suffice for a fit and whether the feature has no gaps."""
     panel = Study(spark, folder).exploration_panel()
-    long = panel.unpivot(["year", TARGET], R.ANNUAL_FEATURES, "feature", "x")
-    agg = long.groupBy("feature").agg(
-        F.count_if(F.col("x").isNotNull() & F.col(TARGET).isNotNull()).alias("n_pairs"),
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count(TARGET).alias("_n_target"),
-    )
-    return agg.select(
+    pairs = [F.count_if(F.col(f).isNotNull() & F.col(TARGET).isNotNull()).alias(f) for f in R.ANNUAL_FEATURES]
+    counts = panel.agg(F.count(F.lit(1)).alias("n_rows"), F.count(TARGET).alias("_n_target"), *pairs)
+    return counts.unpivot(["n_rows", "_n_target"], R.ANNUAL_FEATURES, "feature", "n_pairs").select(
         "feature",
         "n_pairs",
         "n_rows",

@@ -30,7 +30,7 @@ from panelcast.operators import ratings as R
 from panelcast.operators.rollup import append_total_rows, weighted_rollup
 from panelcast.operators.shortfall import tail_shortfall
 from panelcast.plans import weather as W
-from panelcast.session import read_table, spread
+from panelcast.session import read_table
 from panelcast.sources.climate import parse_climate_lines
 from panelcast.sources.conditions import ENTITY_WEEK, latest_conditions
 from panelcast.sources.survey import survey_records
@@ -89,9 +89,8 @@ class Study:
         return read_table(self.spark, self.folder, name)
 
     def landed(self, name: str, columns: list[str]) -> DataFrame:
-        """A landed raw table, pruned to ``columns`` and spread over the task
-        slots when it has fewer splits than slots."""
-        return spread(self.table(name).select(*columns))
+        """A landed raw table, pruned to ``columns``."""
+        return self.table(name).select(*columns)
 
     # ---- climate -------------------------------------------------------
     @cached_property

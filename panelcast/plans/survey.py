@@ -3,12 +3,11 @@ yield and area series."""
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelcast.plans.study import FEATURE_YEARS, STUDY_STATES, SURVEY_PAGE_COLUMNS, Study
-from panelcast.session import output_dir
+from panelcast.session import Stage, output_dir
 from panelcast.sources import survey as S
 from panelcast.sources.sinks import parquet_sink
 
@@ -27,28 +26,20 @@ def survey_pages_parse(spark: SparkSession, folder: str, out: str | None = None)
     """One row per survey record of the latest counting pages.
 
     Writes the records to ``out/records`` (with the raw year text) and the
-    pages that are not status 200 or not valid JSON to ``out/quarantine``,
-    then fails if a required field is absent from every record.
+    pages that are not status 200 or not valid JSON to ``out/quarantine``.  If a
+    required field is absent from every record it fails before either is
+    replaced.
     """
     out = out or output_dir(spark, "survey_pages_parse")
     pages = Study(spark, folder).landed("survey_pages", SURVEY_PAGE_COLUMNS)
-    # One classification feeds both outputs; only page keys and the parsed
-    # document are kept, not the raw bodies, and a lost copy is recomputed.
-    classified = (
-        S.classify_pages(pages)
-        .select("page_id", "request", "page_no", "reason", "doc")
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
-    try:
-        rejects = classified.where(F.col("reason").isin("http_error", "bad_json"))
-        parquet_sink(rejects.select("page_id", "request", "page_no", "reason"), f"{out}/quarantine")
-        records = S.records_of(classified.where(F.col("reason").isNull()))
-        parquet_sink(records.select(*S.RECORD_COLUMNS, "year_text"), f"{out}/records")
-    finally:
-        classified.unpersist()
-    written = spark.read.parquet(f"{out}/records")
-    S.check_required_fields(written)
-    return written.select(*S.RECORD_COLUMNS)
+    stage = Stage(spark, "survey_pages_parse")
+    records = stage.write(S.survey_records(pages).select(*S.RECORD_COLUMNS, "year_text"), "records")
+    S.check_required_fields(records)
+    rejects = S.page_rejects(pages).where(F.col("reason").isin("http_error", "bad_json"))
+    parquet_sink(rejects, f"{out}/quarantine")
+    parquet_sink(records, f"{out}/records")
+    stage.drop("records")
+    return spark.read.parquet(f"{out}/records").select(*S.RECORD_COLUMNS)
 
 
 def survey_page_rejects(spark: SparkSession, folder: str) -> DataFrame:

@@ -21,19 +21,6 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over all task slots when it has fewer splits than slots.
-
-    A landed table stored as one large unsplittable file would otherwise be
-    parsed by a single task.  Inputs with at least as many splits as slots,
-    as any large input has, are returned unchanged, with no extra shuffle.
-    """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
-
-
 def shared_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 

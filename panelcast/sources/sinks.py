@@ -8,10 +8,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+NULL_MARK = "\\N"
+
 
 def csv_sink(df: DataFrame, path: str) -> str:
-    """Write ``df`` as headed CSV under ``path``, replacing earlier output."""
-    df.write.mode("overwrite").option("header", True).csv(path)
+    """Write ``df`` as headed CSV under ``path``, replacing earlier output.
+
+    A null is written as ``\\N`` and an empty string as ``""``, so both come back."""
+    df.write.mode("overwrite").option("header", True).option("nullValue", NULL_MARK).csv(path)
     return path
 
 
@@ -40,4 +44,4 @@ def save_by_extension(df: DataFrame, path: str | None) -> str | None:
 
 def read_back_csv(spark, path: str, schema) -> DataFrame:
     """Read a headed CSV stage table written by ``csv_sink``."""
-    return spark.read.schema(schema).option("header", True).csv(path)
+    return spark.read.schema(schema).option("header", True).option("nullValue", NULL_MARK).csv(path)

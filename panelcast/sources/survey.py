@@ -10,7 +10,7 @@ JSON parser materialises nothing else.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -50,60 +50,57 @@ RECORD_COLUMNS = [
 ]
 
 
+def is_json_object(body: Column) -> Column:
+    """Whether the text is one valid JSON object with nothing after it."""
+    # Inside brackets, a second value or trailing text makes the array longer or invalid.
+    alone = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
+    return F.coalesce(F.btrim(body, F.lit(" \t\r\n")).startswith("{") & alone, F.lit(False))
+
+
+def latest_pages(pages: DataFrame) -> DataFrame:
+    """The ``page_id`` of the latest fetch per (request, page_no), for pages that count."""
+    return pages.groupBy("request", "page_no").agg(F.max_by("page_id", F.struct("fetched_at", "page_id")).alias("page_id"))
+
+
 def classify_pages(pages: DataFrame) -> DataFrame:
-    """Pages with ``counts``, the parsed ``doc``, ``n_records``, ``is_latest``
-    (the winning counting fetch of its request and page) and ``reason``, why
-    the page adds no record (NULL when it does).
-
-    The winner of each (request, page_no) is chosen by a grouped ``max_by``
-    over narrow columns, combined map-side, and joined back on ``page_id``,
-    which is unique: a page fetched very many times never gathers its copies
-    in one task.
+    """Pages with ``counts``, ``n_records``, ``is_latest`` (the winning counting
+    fetch of its request and page) and ``reason``, why the page adds no record
+    (NULL when it does).
+
+    Bodies are reduced to these values in the scan and never shuffled.
     """
-    valid_json = F.json_object_keys("body").isNotNull()
     ok = F.col("http_status") == 200
-    flagged = pages.withColumn("counts", ok & valid_json)
-    winners = (
-        flagged.where("counts")
-        .groupBy("request", "page_no")
-        .agg(F.max_by("page_id", F.struct("fetched_at", "page_id")).alias("page_id"))
-        .select("page_id", F.lit(True).alias("_won"))
+    data = F.from_json("body", PAGE_SCHEMA)["data"]
+    narrow = pages.select(
+        "page_id", "request", "page_no", "fetched_at", ok.alias("ok"), (ok & is_json_object(F.col("body"))).alias("counts"),
+        F.coalesce(F.when(data.isNotNull(), F.size(data)), F.lit(0)).alias("n"),
     )
-    data = F.col("doc.data")
-    n_records = F.coalesce(F.when(data.isNotNull(), F.size(data)), F.lit(0))
-    return (
-        flagged.join(winners, "page_id", "left")
-        .withColumn("is_latest", F.coalesce(F.col("_won"), F.lit(False)))
-        .drop("_won")
-        .withColumn("doc", F.when(F.col("is_latest"), F.from_json("body", PAGE_SCHEMA)))
-        .withColumn("n_records", F.when(F.col("counts"), n_records))
-        .withColumn(
-            "reason",
-            F.when(~ok, "http_error")
-            .when(~F.col("counts"), "bad_json")
-            .when(~F.col("is_latest"), "superseded")
-            .when(F.col("n_records") == 0, "no_data"),
-        )
+    winners = latest_pages(narrow.where("counts")).select("page_id", F.lit(True).alias("_won"))
+    return narrow.join(winners, "page_id", "left").select(
+        "page_id", "request", "page_no", "fetched_at", "counts",
+        F.coalesce("_won", F.lit(False)).alias("is_latest"),
+        F.when(F.col("counts"), F.col("n")).alias("n_records"),
+        F.when(~F.col("ok"), "http_error")
+        .when(~F.col("counts"), "bad_json")
+        .when(F.col("_won").isNull(), "superseded")
+        .when(F.col("n") == 0, "no_data")
+        .alias("reason"),
     )
 
 
 def survey_records(pages: DataFrame) -> DataFrame:
     """One row per record of the latest counting pages, with its landing
-    position (``page_id``, ``record_pos``) and the typed fields."""
-    classified = classify_pages(
-        pages.select("page_id", "request", "page_no", "fetched_at", "http_status", "body")
-    )
-    return records_of(classified.where(F.col("reason").isNull()))
+    position (``page_id``, ``record_pos``) and the typed fields.
 
-
-def records_of(classified: DataFrame, keep: list[str] = ()) -> DataFrame:
-    """Explode the records of classified pages into typed rows."""
+    Pages are parsed where they are read; only the typed rows meet the ids of
+    the winning pages.
+    """
+    counting = pages.where((F.col("http_status") == 200) & is_json_object(F.col("body")))
     rec = F.col("rec")
-    return classified.select(
-        "page_id", *keep, F.posexplode("doc.data").alias("record_pos", "rec")
+    typed = counting.select(
+        "page_id", F.posexplode(F.from_json("body", PAGE_SCHEMA)["data"]).alias("record_pos", "rec")
     ).select(
         "page_id",
-        *keep,
         "record_pos",
         integral_or_null(rec["year"]).alias("year"),
         rec["year"].alias("year_text"),
@@ -118,6 +115,8 @@ def records_of(classified: DataFrame, keep: list[str] = ()) -> DataFrame:
         rec["Value"].alias("value_text"),
         decimal_or_null(rec["Value"]).alias("value"),
     )
+    # An inner join on the unique id: a semi join would be moved below the parse, onto the bodies.
+    return typed.join(latest_pages(counting).select("page_id"), "page_id")
 
 
 def missing_required_fields(records: DataFrame) -> list[str]:
@@ -182,7 +181,7 @@ def page_completeness(pages: DataFrame) -> DataFrame:
     missing = F.when(
         F.col("max_page").isNull(), F.array().cast("array<int>")
     ).otherwise(
-        F.filter(F.sequence(F.lit(1), F.col("max_page")), lambda p: ~F.array_contains(F.col("_have"), p))
+        F.array_except(F.sequence(F.lit(1), F.col("max_page")), F.col("_have"))
     )
     return per_request.select(
         "request",

@@ -16,7 +16,9 @@ entity-weeks and entity-years it touched, reading only the touched weeks
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import datetime, timedelta
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.operators import ratings as R
@@ -58,7 +60,10 @@ def merge_condition_batch(
     # few weeks skip the rest by row-group statistics.
     winners = latest_per_key(rows).sortWithinPartitions("year", "week")
     L.write_batch(winners, clean_path, batch_id, ["year"])
-    changed = L.read_log(spark, clean_path).where(F.col(L.BATCH) == batch_id)
+    log = L.read_log(spark, clean_path)
+    if log is None:
+        return
+    changed = log.where(F.col(L.BATCH) == batch_id)
     # The touched (year, week) pairs are a short list: at most one per week of each season.
     touched_weeks = changed.select("year", "week").distinct().collect()
     if not touched_weeks:
@@ -79,15 +84,26 @@ def merge_condition_batch(
         L.write_batch(R.annual_features(weeks, ENTITY_YEAR), f"{state_dir}/{ANNUAL_LOG}", batch_id, ["year"])
 
 
+def _no_conditions(spark: SparkSession) -> DataFrame:
+    """An empty table of clean condition rows."""
+    types = {"record_id": "long", "loaded_at": "timestamp_ntz"}
+    schema = ", ".join(f"{c} {types.get(c, 'string')}" for c in CONDITION_COLUMNS)
+    return latest_per_key(condition_rows(spark.createDataFrame([], schema)))
+
+
 def weekly_table(spark: SparkSession, state_dir: str) -> DataFrame:
     """The current weekly compact table maintained under ``state_dir``."""
     df = L.latest_rows(spark, f"{state_dir}/{WEEKLY_LOG}", ENTITY_WEEK)
+    if df is None:
+        df = R.weekly_compact(_no_conditions(spark), ENTITY_WEEK)
     return df.select(*ENTITY_WEEK, "GE", "FAIR", "PVP", "cond_index")
 
 
 def annual_table(spark: SparkSession, state_dir: str) -> DataFrame:
     """The current annual feature table maintained under ``state_dir``."""
     df = L.latest_rows(spark, f"{state_dir}/{ANNUAL_LOG}", ENTITY_YEAR)
+    if df is None:
+        df = R.annual_features(R.weekly_compact(_no_conditions(spark), ENTITY_WEEK), ENTITY_YEAR)
     return df.select(*ENTITY_YEAR, *R.ANNUAL_FEATURES)
 
 
@@ -116,13 +132,18 @@ def run_weekly_stream(
     query.awaitTermination()
 
 
-def load_ranges(records: DataFrame, batches: int) -> list:
-    """Boundaries splitting ``records`` into about equal ``loaded_at`` ranges
-    (approximate quantiles; one small aggregate)."""
-    micros = F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', loaded_at)")
-    qs = [i / batches for i in range(1, batches)]
-    row = records.agg(F.percentile_approx(micros, qs, 10_000).alias("q")).first()
-    return sorted(set(row["q"] or []))
+def load_ranges(records: DataFrame, parts: int, column: str = "loaded_at") -> list[Column]:
+    """Conditions that split ``records`` into about equal ranges of a timestamp
+    column, oldest first.  They compare it with literals, which reach the scan."""
+    micros = F.expr(f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', {column})")
+    qs = [i / parts for i in range(1, parts)]
+    cuts = sorted(set(records.agg(F.percentile_approx(micros, qs, 10_000).alias("q")).first()["q"] or []))
+    edges = [F.expr(f"TIMESTAMP_NTZ'{datetime(1970, 1, 1) + timedelta(microseconds=q)}'") for q in cuts]
+    at = F.col(column)
+    if not edges:
+        return [F.lit(True)]
+    between = [(at > lo) & (at <= hi) for lo, hi in zip(edges, edges[1:])]
+    return [at <= edges[0], *between, at > edges[-1]]
 
 
 def condition_annual_upsert(
@@ -134,15 +155,6 @@ def condition_annual_upsert(
 
     state_dir = state_dir or output_dir(spark, "condition_annual_upsert")
     records = read_table(spark, folder, "condition_records").select(*CONDITION_COLUMNS)
-    micros = F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', loaded_at)")
-    bounds = load_ranges(records, batches)
-    edges = [None, *bounds, None]
-    for i in range(len(edges) - 1):
-        lo, hi = edges[i], edges[i + 1]
-        cond = F.lit(True)
-        if lo is not None:
-            cond = cond & (micros > F.lit(lo))
-        if hi is not None:
-            cond = cond & (micros <= F.lit(hi))
-        merge_condition_batch(records.where(cond), i, state_dir, weekly=False, annual=True)
+    for i, part in enumerate(load_ranges(records, batches)):
+        merge_condition_batch(records.where(part), i, state_dir, weekly=False, annual=True)
     return annual_table(spark, state_dir)

@@ -19,22 +19,17 @@ BATCH = "batch_id"
 
 def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: list[str] | None = None) -> None:
     """Replace batch ``batch_id`` of the log at ``path`` with ``df``."""
-    spark = df.sparkSession
-    prev = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        (
-            df.withColumn(BATCH, F.lit(int(batch_id)))
-            .write.mode("overwrite")
-            .partitionBy(*(partition_by or []), BATCH)
-            .parquet(path)
-        )
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
+    (
+        df.withColumn(BATCH, F.lit(int(batch_id)))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*(partition_by or []), BATCH)
+        .parquet(path)
+    )
 
 
 def read_log(spark: SparkSession, path: str, upto: int | None = None) -> DataFrame | None:
-    """All rows of the log, optionally only of batches up to ``upto``."""
+    """All rows of the log, optionally only of batches up to ``upto``; None before the first row."""
     try:
         df = spark.read.parquet(path)
     except AnalysisException:

@@ -30,13 +30,12 @@ def ingest_pages_batch(batch: DataFrame, batch_id: int, state_dir: str) -> None:
         f"{state_dir}/{QUARANTINE_LOG}",
         batch_id,
     )
-    counting = pages.where("is_latest")
     L.write_batch(
-        counting.select("page_id", "request", "page_no", "fetched_at", "n_records"),
+        pages.where("is_latest").select("page_id", "request", "page_no", "fetched_at", "n_records"),
         f"{state_dir}/{PAGE_LOG}",
         batch_id,
     )
-    L.write_batch(S.records_of(counting.where(F.col("n_records") > 0)), f"{state_dir}/{RECORD_LOG}", batch_id)
+    L.write_batch(S.survey_records(batch.select(*PAGE_COLUMNS)), f"{state_dir}/{RECORD_LOG}", batch_id)
 
 
 def records_table(spark: SparkSession, state_dir: str) -> DataFrame:
@@ -44,6 +43,10 @@ def records_table(spark: SparkSession, state_dir: str) -> DataFrame:
     (request, page_no), with the same columns as a full parse."""
     index = L.read_log(spark, f"{state_dir}/{PAGE_LOG}")
     records = L.read_log(spark, f"{state_dir}/{RECORD_LOG}")
+    if index is None or records is None:
+        types = ["long", "string", "int", "timestamp_ntz", "int", "string"]
+        schema = ", ".join(f"{c} {t}" for c, t in zip(PAGE_COLUMNS, types))
+        return S.survey_records(spark.createDataFrame([], schema))
     winners = L.latest(index.drop(L.BATCH), ["request", "page_no"], order=["fetched_at", "page_id"])
     return records.join(winners.select("page_id"), "page_id", "left_semi")
 

@@ -1,15 +1,7 @@
-from panelcast.operators.lookup import bounded_broadcast, estimated_bytes
-from panelcast.session import materialize, spread
-
+import os
 
-def test_spread_only_when_under_split(spark):
-    slots = spark.sparkContext.defaultParallelism
-    wide = spark.range(0, 1000, numPartitions=slots * 2)
-    assert spread(wide) is wide
-    narrow = spark.range(0, 1000, numPartitions=1)
-    spread_out = spread(narrow)
-    assert spread_out.rdd.getNumPartitions() == slots
-    assert sorted(r[0] for r in spread_out.collect()) == list(range(1000))
+from panelcast.operators.lookup import bounded_broadcast, estimated_bytes
+from panelcast.session import Stage, materialize
 
 
 def test_broadcast_is_size_checked(spark):
@@ -24,3 +16,14 @@ def test_materialize_round_trips(spark):
     df = spark.range(50).selectExpr("id", "id * 2 AS twice")
     back = materialize(df, "roundtrip")
     assert sorted(back.collect()) == sorted(df.collect())
+
+
+def test_stage_adds_rows_and_drops_only_its_own(spark):
+    stage = Stage(spark, "stage-test")
+    stage.write(spark.range(3), "kept")
+    kept = stage.write(spark.range(3, 5), "kept")
+    gone = stage.write(spark.range(2), "gone")
+    path = gone.inputFiles()[0]
+    stage.drop("gone")
+    assert sorted(r.id for r in kept.collect()) == [0, 1, 2, 3, 4]
+    assert not os.path.exists(path.removeprefix("file://"))
