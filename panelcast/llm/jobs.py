@@ -74,7 +74,9 @@ def toxicity_model(spark: SparkSession, folder: str) -> toxicity.ToxicityModel:
     docs = read_table(spark, folder, "documents").where(~_held_out(F.col("doc_id"))).select("doc_id", "text")
     labels = read_table(spark, folder, "labels").where(~_held_out(F.col("doc_id"))).select("doc_id", "toxic")
     prior = labels.agg(F.avg("toxic")).first()[0] or 0.0
-    return toxicity.train_toxicity(docs.join(labels.where("toxic = 1"), "doc_id", "left_semi"), docs, prior)
+    # A bounded sample of the examples is small enough to send to every task, so no text is shuffled.
+    examples = labels.where("toxic = 1").select("doc_id").orderBy(F.xxhash64("doc_id")).limit(toxicity.MAX_TOXIC)
+    return toxicity.train_toxicity(docs.join(F.broadcast(examples), "doc_id", "left_semi"), docs, prior)
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:

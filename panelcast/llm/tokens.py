@@ -15,7 +15,7 @@ from pyspark import SparkContext
 
 # Ids in memory and in intermediate tables; vocabularies beyond 65,536 ids are refused.
 ID_TYPE = np.dtype("<u2")
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 400_000
 LONGEST_REMEMBERED = 64
 MARKS = ".,;:!?%&*#$"
 

@@ -20,6 +20,8 @@ SLOTS = 1 << 20
 # Only words whose share of texts differs by this many standard errors carry weight.
 MIN_DEVIATION = 4.0
 DECAY = 1e-5
+# Confirmed examples used for training.
+MAX_TOXIC = 6000
 
 
 def word_slots(text: str | None) -> list[int]:
@@ -29,14 +31,17 @@ def word_slots(text: str | None) -> list[int]:
 
 
 def sample_slots(texts: DataFrame, size: int, id_col: str, text_col: str) -> list[np.ndarray]:
-    """The distinct word sets of at most ``size`` rows, chosen by a hash of their id."""
+    """The distinct word sets of the ``size`` rows with the least hashes of their id."""
 
     @F.arrow_udf("array<int>")
     def slots(column: pa.Array) -> pa.Array:
         return pa.array([word_slots(t) for t in column.to_pylist()], pa.list_(pa.int32()))
 
-    chosen = texts.select(id_col, text_col).orderBy(F.xxhash64(id_col), text_col).limit(size)
-    found = chosen.select(slots(text_col).alias("slots")).toArrow()["slots"].to_pylist()
+    # Only the hashes are sorted; the texts are read where they lie.
+    place = F.xxhash64(id_col)
+    last = texts.select(place.alias("h")).orderBy("h").limit(size).agg(F.max("h")).first()[0]
+    chosen = texts.where(place <= F.lit(last))
+    found = chosen.select(slots(text_col).alias("slots")).toArrow()["slots"].to_pylist()[:size]
     return [np.array(s, np.int64) for s in {tuple(s) for s in found}]
 
 
@@ -66,7 +71,7 @@ def train_toxicity(
     toxic: DataFrame,
     unlabelled: DataFrame,
     prior: float,
-    max_toxic: int = 6000,
+    max_toxic: int = MAX_TOXIC,
     max_unlabelled: int = 18000,
     classifiers: int = 3,
     id_col: str = "doc_id",
