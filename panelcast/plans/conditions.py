@@ -17,7 +17,7 @@ from panelcast.sources.sinks import parquet_sink, read_back_csv, save_by_extensi
 
 def condition_records_clean(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Typed, deduplicated ratings, the latest revision per key, written as a
-    table ."""
+    table."""
     out = out or output_dir(spark, "condition_records_clean")
     parquet_sink(Study(spark, folder).conditions_clean, out)
     return spark.read.parquet(out)
