@@ -3,11 +3,11 @@ the monthly and summer weather tables."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelcast.plans.study import Study
-from panelcast.plans.weather import monthly_wide
+from panelcast.plans.weather import PREC_SOURCE, TEMP_SOURCE, monthly_wide
 from panelcast.session import output_dir
 from panelcast.sources.climate import accepted_months, classify_with_states
 from panelcast.sources.climate import climate_line_rejects as _rejects
@@ -59,3 +59,28 @@ def weather_features(
 def county_weather_features(spark: SparkSession, folder: str) -> DataFrame:
     """Summer weather per climate division (county) and year."""
     return Study(spark, folder).county_weather
+
+
+def climate_departures(spark: SparkSession, folder: str, normal: tuple[int, int] = (1991, 2020)) -> DataFrame:
+    """Each observed month against the mean of the ``normal`` years and its
+    rank among all years on record, per source, state and division.
+
+    Sentinels of months not yet observed (-90 degrees or less, negative
+    rainfall) are left out before anything is counted.
+    """
+    source, value = F.col("source"), F.col("value")
+    unobserved = ((source == TEMP_SOURCE) & (value <= -90)) | ((source == PREC_SOURCE) & (value < 0))
+    series = ["source", "state_alpha", "division", "month"]
+    months = Study(spark, folder).climate_long.where(~unobserved).groupBy(*series, "year").agg(F.avg("value").alias("value"))
+    record = Window.partitionBy(*series)
+    in_normal = F.when(F.col("year").between(*normal), value)
+    return (
+        months.withColumn("rank", F.rank().over(record.orderBy("value")))
+        .withColumn("normal_years", F.count(in_normal).over(record))
+        .withColumn("normal", F.avg(in_normal).over(record))
+        .withColumn("years", F.count("value").over(record))
+        .select(
+            "source", "state_alpha", "division", "year", "month", "value", "normal_years", "normal",
+            (value - F.col("normal")).alias("departure"), "years", "rank",
+        )
+    )

@@ -3,7 +3,7 @@ the seasonal features, and audit the feed."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelcast.functions.parsing import integral_or_null, normalize_entity
@@ -11,7 +11,7 @@ from panelcast.operators import ratings as R
 from panelcast.operators.rollup import weighted_rollup
 from panelcast.plans.study import CONDITION_COLUMNS, STUDY_COMMODITY, Study
 from panelcast.session import output_dir
-from panelcast.sources.conditions import CONDITION_KEY, ENTITY_WEEK, condition_rows
+from panelcast.sources.conditions import CONDITION_KEY, ENTITY_WEEK, condition_rows, latest_conditions
 from panelcast.sources.sinks import parquet_sink, read_back_csv, save_by_extension
 
 
@@ -63,9 +63,21 @@ def national_condition_weekly(spark: SparkSession, folder: str) -> DataFrame:
     """National weekly shares: state shares weighted by the state's harvested
     acres of the same commodity and year."""
     study = Study(spark, folder)
+    return _national_shares(study, study.survey_metrics, F.col("year"))
+
+
+def national_condition_weekly_prior_area(spark: SparkSession, folder: str) -> DataFrame:
+    """National weekly shares that can be computed in season: state shares
+    weighted by the final harvested acres of the year before."""
+    study = Study(spark, folder)
+    return _national_shares(study, study.final_area(), F.col("year") + 1)
+
+
+def _national_shares(study: Study, areas: DataFrame, serves: Column) -> DataFrame:
+    """State shares weighted by ``areas``; ``serves`` is the year that an area is used for."""
     weekly = study.conditions_weekly.where(F.col("county_ansi") == "")
-    area = study.survey_metrics.where(F.col("agg_level_desc") == "STATE").select(
-        "state_alpha", "commodity_desc", "year", F.col("acres_harvested").alias("_w")
+    area = areas.where(F.col("agg_level_desc") == "STATE").select(
+        "state_alpha", "commodity_desc", serves.alias("year"), F.col("acres_harvested").alias("_w")
     )
     joined = weekly.join(area, ["state_alpha", "commodity_desc", "year"], "left")
     shares = ["GE", "FAIR", "PVP", "cond_index"]
@@ -83,6 +95,27 @@ def late_revision_audit(spark: SparkSession, folder: str) -> DataFrame:
     return R.revision_audit(rows, CONDITION_KEY)
 
 
+def crop_progress_pace(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each crop stage has come per entity and week, against the year
+    before and the mean of the five years before.
+
+    Missing years are neither filled nor replaced by older ones."""
+    records = Study(spark, folder).landed("condition_records", CONDITION_COLUMNS)
+    stages = latest_conditions(records, "PROGRESS").withColumnRenamed("condition", "stage").where("pct is not null")
+    series = ["state_alpha", "county_ansi", "commodity_desc", "stage"]
+    years = Window.partitionBy(*series, "week").orderBy("year")
+    five = years.rangeBetween(-5, -1)
+    return stages.select(
+        *series,
+        "year",
+        "week",
+        "pct",
+        F.max("pct").over(years.rangeBetween(-1, -1)).alias("last_year"),
+        F.count("pct").over(five).cast("int").alias("n_years"),
+        F.avg("pct").over(five).alias("avg_5yr"),
+    ).withColumn("pace", F.col("pct") - F.col("avg_5yr"))
+
+
 def county_coverage_approx(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct counties reporting per state, commodity and year
     (HyperLogLog++; a fixed-size sketch per group, merged map-side)."""
@@ -143,8 +176,10 @@ __all__ = [
     "condition_records_clean",
     "condition_weekly_compact",
     "county_coverage_approx",
+    "crop_progress_pace",
     "dedup_keys",
     "late_revision_audit",
     "national_condition_weekly",
+    "national_condition_weekly_prior_area",
     "rating_sum_check",
 ]

@@ -29,19 +29,20 @@ ALL_TERMS = ["trend", "jun_shortfall", "temp_JA", "prec_JA", "prec_JA_squared",
 METRICS = ["n_obs", "r2", "r2_adj", "rmse"]
 BACKTEST_METRICS = METRICS + ["actual", "forecast", "error"]
 BENCHMARK_YIELD = 49.8
+TARGET = "yield_bu_acre"
 
 
 class Models:
     """The fitted models of the study over one folder of landed tables."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, shortfall_of: str = TARGET):
         self.study = Study(spark, folder)
         self.specs = self.study.table("model_specs")
         self.k = SP.max_terms(self.specs)
         # The panel has one row per entity and year; it is written once to the
         # shared checkpoint folder so every fit, score and join of the job
         # reads it instead of recomputing the whole feature pipeline.
-        self.panel = materialize(self.study.model_panel(), "model-panel")
+        self.panel = materialize(self.study.model_panel(shortfall_of), "model-panel")
         self.rows = SP.spec_rows(self.panel, self.specs)
 
     @cached_property
@@ -67,9 +68,9 @@ class Models:
             "spec", "state", "year", "x", F.col("y").alias("actual")
         )
 
-    def backtest(self, spec: str) -> DataFrame:
-        """Entity models of ``spec`` joined to their holdout row."""
-        models = self.fits(SP.ENTITY, spec)
+    def backtest(self, scope: str | None = None, spec: str | None = None) -> DataFrame:
+        """Models joined to their holdout row, all of them or those of one scope or spec."""
+        models = self.fits(scope, spec)
         scored = models.join(self.holdout_rows(), ["spec", "state"], "inner")
         forecast = ols.linear_predictor(F.col("coef"), F.col("x"))
         return scored.withColumn("forecast", forecast).withColumn("error", F.col("forecast") - F.col("actual"))
@@ -96,12 +97,12 @@ def national_model_comparison(spark: SparkSession, folder: str) -> DataFrame:
 
 def entity_backtest_baseline(spark: SparkSession, folder: str) -> DataFrame:
     """Per state: baseline-plus-dummy fit, holdout forecast and error."""
-    return _backtest_columns(Models(spark, folder).backtest(BASELINE_SPEC))
+    return _backtest_columns(Models(spark, folder).backtest(SP.ENTITY, BASELINE_SPEC))
 
 
 def entity_backtest_augmented(spark: SparkSession, folder: str) -> DataFrame:
     """Per state: the backtest with the condition feature gex_JA_min added."""
-    return _backtest_columns(Models(spark, folder).backtest(AUGMENTED_SPEC))
+    return _backtest_columns(Models(spark, folder).backtest(SP.ENTITY, AUGMENTED_SPEC))
 
 
 def _coefficients(backtests: DataFrame) -> DataFrame:
@@ -118,7 +119,7 @@ def _coefficients(backtests: DataFrame) -> DataFrame:
 
 
 def _entity_backtests(m: Models) -> DataFrame:
-    return m.backtest(BASELINE_SPEC).unionByName(m.backtest(AUGMENTED_SPEC))
+    return m.backtest(SP.ENTITY, BASELINE_SPEC).unionByName(m.backtest(SP.ENTITY, AUGMENTED_SPEC))
 
 
 def entity_coefficients(spark: SparkSession, folder: str) -> DataFrame:

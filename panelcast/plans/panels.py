@@ -58,18 +58,10 @@ def june_rain_shortfall(spark: SparkSession, folder: str) -> DataFrame:
 
 def final_crop_area(spark: SparkSession, folder: str) -> DataFrame:
     """Final planted and harvested area per entity, crop and year; forecasts are left out."""
-    keys = ["agg_level_desc", "state_alpha", "county_ansi", "commodity_desc", "year"]
-    finals = Study(spark, folder).survey_records.where(
-        (F.col("reference_period_desc") == "YEAR")
-        & (F.col("unit_desc") == "ACRES")
-        & F.col("year").isNotNull()
-        & F.col("statisticcat_desc").isin("AREA PLANTED", "AREA HARVESTED")
-    )
-    mean = {s: F.avg(F.when(F.col("statisticcat_desc") == s, F.col("value"))) for s in ("AREA PLANTED", "AREA HARVESTED")}
     planted, harvested = F.col("acres_planted"), F.col("acres_harvested")
     return (
-        finals.groupBy(*keys)
-        .agg(mean["AREA PLANTED"].alias("acres_planted"), mean["AREA HARVESTED"].alias("acres_harvested"))
+        Study(spark, folder)
+        .final_area()
         .withColumn("harvest_ha", harvested * ACRE_TO_HA)
         .withColumn("harvested_share", F.when(planted != 0, harvested / planted))
     )

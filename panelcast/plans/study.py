@@ -183,6 +183,20 @@ class Study:
             .withColumn("yield_t_ha", F.col("yield_bu_acre") * F.lit(BU_ACRE_TO_T_HA))
         )
 
+    def final_area(self) -> DataFrame:
+        """Mean final planted and harvested acres per level, entity, commodity and year."""
+        statistic = F.col("statisticcat_desc")
+        finals = self.survey_records.where(
+            (F.col("reference_period_desc") == "YEAR")
+            & (F.col("unit_desc") == AREA_UNIT)
+            & F.col("year").isNotNull()
+            & statistic.isin("AREA PLANTED", "AREA HARVESTED")
+        )
+        return finals.groupBy("agg_level_desc", "state_alpha", "county_ansi", "commodity_desc", "year").agg(
+            F.avg(F.when(statistic == "AREA PLANTED", F.col("value"))).alias("acres_planted"),
+            F.avg(F.when(statistic == "AREA HARVESTED", F.col("value"))).alias("acres_harvested"),
+        )
+
     # ---- conditions ----------------------------------------------------
     @cached_property
     def conditions_clean(self) -> DataFrame:
@@ -214,14 +228,19 @@ class Study:
         return a.select(F.col("state_alpha").alias("state"), "year", *R.ANNUAL_FEATURES)
 
     # ---- panels --------------------------------------------------------
-    def entity_panel_detail(self, states=STUDY_STATES, years=FEATURE_YEARS) -> DataFrame:
+    def entity_panel_detail(
+        self, states=STUDY_STATES, years=FEATURE_YEARS, shortfall_of: str = "yield_bu_acre"
+    ) -> DataFrame:
         """State rows of the feature panel: weather decides which rows exist,
-        yield and area are left-joined, then shortfall, trend and dummy."""
+        yield and area are left-joined, then shortfall, trend and dummy.
+
+        ``shortfall_of`` is the column whose tail gives ``jun_shortfall``:
+        the yield itself, or ``prec_jun`` for one that knows no yield."""
         weather = self.weather.where(
             F.col("state_alpha").isin(list(states)) & F.col("year").between(*years)
         ).withColumnRenamed("state_alpha", "state")
         joined = weather.join(self.state_yield_area(states, years), ["state", "year"], "left")
-        panel = tail_shortfall(joined, ["state"], "yield_bu_acre", out="jun_shortfall")
+        panel = tail_shortfall(joined, ["state"], shortfall_of)
         return panel.select(
             "state",
             "year",
@@ -243,10 +262,10 @@ class Study:
         totals = weighted_rollup(detail, ["year"], "harvest_ha", means, weight_out="harvest_ha")
         return append_total_rows(detail, totals, "state", TOTAL_LABEL).select(*PANEL_COLUMNS)
 
-    def model_panel(self) -> DataFrame:
+    def model_panel(self, shortfall_of: str = "yield_bu_acre") -> DataFrame:
         """State features with condition features left-joined, plus rebuilt
         'US' rows (areas summed, other columns area-weighted)."""
-        features = self.entity_panel_detail().select(
+        features = self.entity_panel_detail(shortfall_of=shortfall_of).select(
             normalize_entity("state").alias("state"), *[c for c in PANEL_COLUMNS if c != "state"]
         )
         detail = features.join(self.state_conditions(), ["state", "year"], "left")
@@ -267,18 +286,22 @@ class Study:
         out = weighted_rollup(joined, ["year"], "harvest_ha", means, sum_cols=["harvest_ha", "acres_harvested"])
         return out.where(F.col("yield_bu_acre").isNotNull()).select(*EXPLORATION_COLUMNS)
 
-    def county_panel(self, exact: bool = True) -> DataFrame:
+    def county_panel(self, exact: bool = True, rain_shortfall: bool = False) -> DataFrame:
         """Feature panel per county and commodity with a bushel yield.
 
         With ``exact=False`` the shortfall threshold is an approximate
-        percentile with rank error at most 1e-4 of the group size."""
+        percentile with rank error at most 1e-4 of the group size.  With
+        ``rain_shortfall`` it is that of June rain over all weather years."""
         metrics = self.survey_metrics.where(
             (F.col("agg_level_desc") == "COUNTY") & (F.col("yield_unit") == YIELD_UNIT)
         ).select("state_alpha", "county_ansi", "commodity_desc", "year", "yield", "acres_harvested", "harvest_ha")
-        joined = self.county_weather.join(metrics, ["state_alpha", "county_ansi", "year"], "inner")
-        panel = tail_shortfall(
-            joined, ["state_alpha", "county_ansi", "commodity_desc"], "yield", out="jun_shortfall", exact=exact
-        )
+        county = ["state_alpha", "county_ansi"]
+        if rain_shortfall:
+            weather = tail_shortfall(self.county_weather, county, "prec_jun", exact=exact)
+            panel = weather.join(metrics, [*county, "year"], "inner")
+        else:
+            joined = self.county_weather.join(metrics, [*county, "year"], "inner")
+            panel = tail_shortfall(joined, [*county, "commodity_desc"], "yield", exact=exact)
         return panel.select(
             "state_alpha",
             "county_ansi",

@@ -44,12 +44,10 @@ def condition_rows(records: DataFrame, statistic: str = "CONDITION") -> DataFram
     )
 
 
-def latest_conditions(records: DataFrame) -> DataFrame:
-    """Cleaned ratings: rows with a readable year and week, one per key, the
+def latest_conditions(records: DataFrame, statistic: str = "CONDITION") -> DataFrame:
+    """Cleaned rows of one statistic: those with a readable year and week, one per key, the
     latest revision by ``(loaded_at, record_id)``."""
-    # Unreadable years and weeks form their own groups and are dropped after
-    # the dedup, so the parse is evaluated once per row.
-    win = latest_per_key(condition_rows(records))
+    win = latest_per_key(condition_rows(records, statistic))
     return win.where(F.col("year").isNotNull() & F.col("week").isNotNull())
 
 
