@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.functions.measures import RATING_BUCKETS, RATING_LABELS, bucket_of, condition_index
+from panelcast.functions.measures import RATING_BUCKETS, RATING_LABELS, bucket_of, condition_index, mean_of_present
 
 ANNUAL_FEATURES = [
     "gex_JA_mean",
@@ -43,6 +43,27 @@ def weekly_compact(
     return out.withColumn("cond_index", condition_index(F.col("GE"), F.col("FAIR"), F.col("PVP")))
 
 
+def latest_weekly(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """:func:`weekly_compact` of typed rows that still hold repeated and revised loads.
+
+    The latest value of each label, by ``(loaded_at, record_id)``, is found in
+    the same aggregation that makes the week's row, so the records are shuffled
+    once, already combined.
+    """
+    order = F.struct("loaded_at", "record_id")
+
+    def latest(label: str):
+        return F.max_by("pct", F.when(F.col("condition") == label, order)).alias(label)
+
+    weeks = rows.where(F.col("condition").isin(RATING_LABELS)).groupBy(*keys).agg(*map(latest, RATING_LABELS))
+    buckets = {
+        bucket: F.coalesce(mean_of_present(*[F.col(f"`{r}`") for r in RATING_LABELS if RATING_BUCKETS[r] == bucket]), F.lit(0.0))
+        for bucket in ("GE", "FAIR", "PVP")
+    }
+    out = weeks.select(*keys, *[share.alias(bucket) for bucket, share in buckets.items()])
+    return out.withColumn("cond_index", condition_index(F.col("GE"), F.col("FAIR"), F.col("PVP")))
+
+
 def annual_features(
     weekly: DataFrame,
     keys: list[str],

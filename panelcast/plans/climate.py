@@ -71,7 +71,9 @@ def climate_departures(spark: SparkSession, folder: str, normal: tuple[int, int]
     source, value = F.col("source"), F.col("value")
     unobserved = ((source == TEMP_SOURCE) & (value <= -90)) | ((source == PREC_SOURCE) & (value < 0))
     series = ["source", "state_alpha", "division", "month"]
-    months = Study(spark, folder).climate_long.where(~unobserved).groupBy(*series, "year").agg(F.avg("value").alias("value"))
+    # The mean of equal values can differ from them in the last bit, and would then not tie with other years.
+    mean = F.when(F.min("value") == F.max("value"), F.min("value")).otherwise(F.avg("value"))
+    months = Study(spark, folder).climate_long.where(~unobserved).groupBy(*series, "year").agg(mean.alias("value"))
     record = Window.partitionBy(*series)
     in_normal = F.when(F.col("year").between(*normal), value)
     return (

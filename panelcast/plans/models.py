@@ -384,17 +384,17 @@ def county_backtest(
     min_rows: int = 5,
 ) -> DataFrame:
     """Baseline-plus-dummy fitted for every county and commodity at once and
-    scored on the holdout year."""
+    scored on the holdout year, which is forecast even without a yield."""
     study = Study(spark, folder)
     specs = study.table("model_specs").where(F.col("spec") == spec)
     k = SP.max_terms(specs)
     keys = ["state_alpha", "county_ansi", "commodity_desc"]
     panel = study.county_panel()
     rows = SP.spec_rows(panel, specs, entity="state_alpha", scope=F.lit(SP.ENTITY))
-    complete = rows.where(F.col("y").isNotNull() & SP.all_present(F.col("x")))
-    train = complete.where(F.col("year").between(*window))
+    usable = rows.where(SP.all_present(F.col("x")))
+    train = usable.where(F.col("y").isNotNull() & F.col("year").between(*window))
     models = ols.fit(train.select(*keys, "terms", "x", "y"), keys, k).where(F.col("n_obs") >= min_rows)
-    target = complete.where(F.col("year") == holdout).select(*keys, "x", F.col("y").alias("actual"))
+    target = usable.where(F.col("year") == holdout).select(*keys, "x", F.col("y").alias("actual"))
     scored = models.join(target, keys, "inner").withColumn("forecast", ols.linear_predictor(F.col("coef"), F.col("x")))
     return scored.select(
         *keys, "n_obs", "rank", "r2", "r2_adj", "rmse", "actual", "forecast",

@@ -32,7 +32,7 @@ from panelcast.operators.shortfall import tail_shortfall
 from panelcast.plans import weather as W
 from panelcast.session import read_table
 from panelcast.sources.climate import parse_climate_lines
-from panelcast.sources.conditions import ENTITY_WEEK, latest_conditions
+from panelcast.sources.conditions import ENTITY_WEEK, condition_rows, latest_conditions
 from panelcast.sources.survey import survey_records
 
 # The seven states of the study and its feature years.
@@ -204,9 +204,8 @@ class Study:
 
     @cached_property
     def conditions_weekly(self) -> DataFrame:
-        # One exchange on the entity-year key serves both the weekly and the
-        # annual aggregation, whose keys contain it.
-        return R.weekly_compact(self.conditions_clean.repartition(*ENTITY_YEAR), ENTITY_WEEK)
+        rows = condition_rows(self.landed("condition_records", CONDITION_COLUMNS))
+        return R.latest_weekly(rows.where(F.col("year").isNotNull() & F.col("week").isNotNull()), ENTITY_WEEK)
 
     @cached_property
     def conditions_annual(self) -> DataFrame:
