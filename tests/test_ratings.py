@@ -3,6 +3,7 @@ import datetime as dt
 import pytest
 
 from panelcast.operators import ratings as R
+from panelcast.sources.conditions import ENTITY_WEEK, latest_per_key
 
 KEYS = ["e", "year", "week"]
 
@@ -66,3 +67,19 @@ def test_revision_audit(spark):
     assert set(out) == {"k1", "k3"}
     assert (out["k1"]["days_late"], out["k1"]["versions"], out["k1"]["last_pct"]) == (3, 2, 12.0)
     assert out["k3"]["first_pct"] is None
+
+
+def test_latest_weekly_equals_dedup_then_compact(spark):
+    # Made-up loads: a revision, a tie of load times, a revision to null, a repeated row, an unknown label.
+    rows = [
+        ("GOOD", 40.0, 1, "2020-01-01"), ("GOOD", 50.0, 2, "2020-01-02"), ("EXCELLENT", 20.0, 3, "2020-01-01"),
+        ("EXCELLENT", 30.0, 4, "2020-01-01"), ("FAIR", 10.0, 5, "2020-01-01"), ("FAIR", None, 6, "2020-01-03"),
+        ("POOR", 8.0, 7, "2020-01-01"), ("POOR", 8.0, 7, "2020-01-01"), ("SHORT", 90.0, 8, "2020-01-01"),
+    ]
+    schema = "condition string, pct double, record_id long, loaded_at string"
+    typed = spark.createDataFrame(rows, schema).selectExpr(
+        "'IA' state_alpha", "'' county_ansi", "'CORN' commodity_desc", "2019 year", "if(condition = 'SHORT', 31, 30) week", "*"
+    )
+    got = R.latest_weekly(typed, ENTITY_WEEK).collect()
+    assert got == R.weekly_compact(latest_per_key(typed), ENTITY_WEEK).collect()
+    assert [(r["week"], r["GE"], r["FAIR"], r["PVP"]) for r in got] == [(30, 40.0, 0.0, 8.0)]
