@@ -1,7 +1,8 @@
 """Removal of boilerplate lines that many sites share, in DataFrame functions only.
 
-Per line hash a HyperLogLog sketch of its sites is merged by aggregation.
-Lines whose estimate lies near the threshold get an exact distinct count.
+Per line hash HyperLogLog sketches of its sites and of the texts that hold it
+are merged by aggregation.  Lines with an estimate near the threshold get exact
+distinct counts.
 """
 
 from __future__ import annotations
@@ -22,9 +23,9 @@ def drop_boilerplate_lines(
     """``docs`` without the lines that stand on at least ``min_sites`` sites.
 
     Lines are split at newlines and compared without surrounding blanks; blank
-    lines stay.  Exact copies of a whole text count as one site, so copied
-    documents are not mistaken for boilerplate.  The document with the smallest
-    id keeps the line, so no text is lost from the corpus.  Documents are never
+    lines stay.  A line must also stand in as many different texts, so that
+    copied documents are not mistaken for boilerplate.  The document with the
+    smallest id keeps the line, so no text is lost from the corpus.  Documents are never
     dropped; one that held only boilerplate is left with an empty text.
 
     Columns and rows are those of ``docs``.  A null text stays null, a null
@@ -35,19 +36,21 @@ def drop_boilerplate_lines(
     held = docs.select(
         F.col(id_col).alias("id"), F.col(site_col).alias("site"), F.xxhash64(text_col).alias("body"), F.explode(_hashes(F.col(text_col))).alias("line")
     ).where("line is not null")
-    placed = stage.write(held.groupBy("line", "body").agg(F.min("site").alias("site"), F.min("id").alias("first")), "placed")
+    placed = stage.write(held.groupBy("line", "body", "site").agg(F.min("id").alias("first")), "placed")
+    sited = F.when(F.col("site").isNotNull(), F.col("body"))
+    estimate = [F.hll_sketch_estimate(F.hll_sketch_agg(c, SKETCH_BITS)) for c in (F.col("site"), sited)]
     spread = stage.write(
         placed.groupBy("line")
-        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("site", SKETCH_BITS)).alias("sites"), F.min("first").alias("first"), F.count("site").alias("n"))
-        .where((F.col("n") >= min_sites) & (F.col("sites") >= min_sites * (1 - NEAR) - 1)),
+        .agg(F.least(*estimate).alias("least"), F.min("first").alias("first"), F.count("site").alias("n"))
+        .where((F.col("n") >= min_sites) & (F.col("least") >= min_sites * (1 - NEAR) - 1)),
         "spread",
     )
-    unsure = F.col("sites") <= min_sites * (1 + NEAR) + 1
+    unsure = F.col("least") <= min_sites * (1 + NEAR) + 1
     exact = (
         placed.join(spread.where(unsure), "line", "left_semi")
         .groupBy("line")
-        .agg(F.count_distinct("site").alias("exact"))
-        .where(F.col("exact") >= min_sites)
+        .agg(F.count_distinct("site").alias("sites"), F.count_distinct(sited).alias("texts"))
+        .where((F.col("sites") >= min_sites) & (F.col("texts") >= min_sites))
     )
     boilerplate = spread.where(~unsure).select("line", "first").union(
         spread.join(exact, "line", "left_semi").select("line", "first")

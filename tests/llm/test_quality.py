@@ -69,6 +69,13 @@ def test_exact_counts_decide_near_the_threshold(spark):
     assert left == {"line of 8": 8, "line of 9": 9, "line of 10": 1, "line of 11": 1, "line of 12": 1}
 
 
+def test_texts_copied_on_one_site_still_count_for_their_own(spark):
+    texts = [f"{prose(i, 12)}\nShare this page" for i in range(12)]
+    rows = [row(i, t, f"site{i}") for i, t in enumerate(texts)] + [row(100 + i, t, "archive") for i, t in enumerate(texts)]
+    got = drop_boilerplate_lines(frame(spark, rows), min_sites=10).collect()
+    assert [r.doc_id for r in got if "Share this page" in r.text] == [0]
+
+
 def test_odd_rows_pass_line_removal(spark):
     rows = odd_rows()
     df = frame(spark, rows)
