@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.llm import byte_bpe, host_rules, html_text, lines, packing, passages, simhash, token_store, topk, toxicity
+from panelcast.llm import byte_bpe, host_rules, html_text, infilling, jaccard, lines, packing, passages, simhash, token_store, topk, toxicity
 from panelcast.session import output_dir, read_table
 
 TOXIC_FROM = 0.7
@@ -102,3 +102,23 @@ def clean_lines(spark: SparkSession, folder: str) -> DataFrame:
 def judged_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Quality measures of every document and the verdict of its own and its host's failures."""
     return host_rules.judge_documents(read_table(spark, folder, "documents"))
+
+
+def infilled_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document as a fill-in-the-middle example, with digests of the example and of the text rebuilt from it."""
+    made = infilling.fill_in_middle(read_table(spark, folder, "documents"))
+    prefix, middle, _ = infilling.parts(F.col("output"), F.col("form"))
+    return made.select(
+        "doc_id",
+        "n",
+        "form",
+        F.length(prefix).cast("long").alias("prefix_chars"),
+        F.length(middle).cast("long").alias("middle_chars"),
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(infilling.original_text(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
+def similar_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The number of five-word shingles and the group of similar texts of every document."""
+    return jaccard.similar_documents(read_table(spark, folder, "documents"))
