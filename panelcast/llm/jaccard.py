@@ -32,6 +32,7 @@ LEFT_OUT = (15, 12, 0)
 CHEAP = 50
 # Members compared within one task; larger groups are dealt to several.
 LARGE_GROUP = 1 << 21
+TEXTS_AT_ONCE = 256
 
 
 def similar_documents(
@@ -56,15 +57,18 @@ def similar_documents(
     # Equal sets are one from here on.
     distinct = marked.where("n > 0").groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.any_value("n").alias("n"), F.any_value("members").alias("members"))
     sets = stage.write(distinct.withColumn("set", F.monotonically_increasing_id()), "sets")
+    marked = stage.write(marked.select("doc_id", "n", "digest"), "named")
+    stage.drop("marked")
 
     met = stage.write(_meeting(sets, min_percent, LEFT_OUT[0]), "met-0")
     links = [_first_links(met, last=False)]
     # Only sets that may have a partner are needed whole.
     chosen = sets.join(met.select("set"), "set", "left_semi").select("digest", "set", "first_id")
-    named = bounded_broadcast(stage.write(chosen, "chosen"))
-    again = texts.join(named.select(F.coalesce("first_id", F.lit(0)).alias("id")), F.coalesce("doc_id", F.lit(0)) == F.col("id"), "left_semi")
+    chosen = stage.write(chosen, "chosen")
+    ids = bounded_broadcast(chosen.select(F.coalesce("first_id", F.lit(0)).alias("id")))
+    again = texts.join(ids, F.coalesce("doc_id", F.lit(0)) == F.col("id"), "left_semi")
     whole = again.select(_sets(F.col("text"), words, min_percent, 0).alias("set")).select("set.*").dropDuplicates(["digest"])
-    whole = stage.write(whole.join(named, "digest").select("set", "n", "members"), "whole")
+    whole = stage.write(whole.join(chosen, "digest").select("set", "n", "members"), "whole")
     for level, left_out in enumerate(LEFT_OUT[1:], 1):
         dear = whole.join(met.where(F.col("candidates") > CHEAP).select("set"), "set", "left_semi")
         met = stage.write(_meeting(dear, min_percent, left_out), f"met-{level}")
@@ -94,13 +98,17 @@ def _sets(text: Column, words: int, min_percent: int, left_out: int) -> Column:
 
     @F.arrow_udf("n long, digest binary, members array<long>")
     def sets(texts: pa.Array) -> pa.Array:
-        found = [shingles(t, words) for t in texts.cast(pa.binary()).to_pylist()]
-        n = np.array([len(x) for x in found], np.int64)
-        kept = [x[: len(x) - _needed(len(x), min_percent) * left_out // 16] for x in found]
+        n, digests, kept = [], [], []
+        # Few texts at a time, so that little is held besides the result.
+        for at in range(0, len(texts), TEXTS_AT_ONCE):
+            for t in texts.slice(at, TEXTS_AT_ONCE).cast(pa.binary()).to_pylist():
+                found = shingles(t, words)
+                n.append(len(found))
+                digests.append(xxhash.xxh3_128_digest(found))
+                kept.append(found[: len(found) - _needed(len(found), min_percent) * left_out // 16].copy())
         offsets = np.cumsum([0, *map(len, kept)])
         members = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate([np.empty(0, np.int64), *kept])))
-        digests = pa.array([xxhash.xxh3_128_digest(x.tobytes()) for x in found], pa.binary())
-        return pa.StructArray.from_arrays([pa.array(n), digests, members], ["n", "digest", "members"])
+        return pa.StructArray.from_arrays([pa.array(n, pa.int64()), pa.array(digests, pa.binary()), members], ["n", "digest", "members"])
 
     return sets(text)
 
