@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelcast.llm.names import unused
 from panelcast.session import Stage
 
 SKETCH_BITS = 12
@@ -58,9 +59,10 @@ def drop_boilerplate_lines(
     unwanted = (
         held.select("id", "line").join(boilerplate, "line").where("id != first").groupBy("id").agg(F.collect_set("line").alias("lines"))
     )
-    kept = F.filter(F.split(text_col, "\n"), lambda x: ~F.coalesce(F.array_contains("lines", _hash(x)), F.lit(False)))
-    text = F.when(F.col("lines").isNull(), F.col(text_col)).otherwise(F.array_join(kept, "\n"))
-    marked = docs.join(unwanted.select(F.col("id").alias("_id"), "lines"), F.col(id_col) == F.col("_id"), "left")
+    doc, out = (unused(docs, name) for name in ("doc", "unwanted"))
+    kept = F.filter(F.split(text_col, "\n"), lambda x: ~F.coalesce(F.array_contains(out, _hash(x)), F.lit(False)))
+    text = F.when(F.col(out).isNull(), F.col(text_col)).otherwise(F.array_join(kept, "\n"))
+    marked = docs.join(unwanted.select(F.col("id").alias(doc), F.col("lines").alias(out)), F.col(id_col) == F.col(doc), "left")
     return marked.select(*[text.alias(c) if c == text_col else docs[c] for c in docs.columns])
 
 

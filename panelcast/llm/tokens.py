@@ -1,7 +1,7 @@
 """Token ids of whole texts by a tokenizer file, word by word.
 
 The tokenizer drops white space, takes letters and marks apart and never joins
-two words, so the ids of a text are the ids of its words in turn.  Each Python worker keeps the ids of
+two words, so the ids of a text are the ids of its words in turn.  Each task keeps the ids of
 the words it has met, which spares most of the encoding work.
 """
 
@@ -29,13 +29,10 @@ class TokenizerFile:
     def __init__(self, sc: SparkContext, path: str):
         with open(path, "rb") as f:
             self._content = sc.broadcast(f.read())
-        self._path = path
 
     def encoder(self) -> WordEncoder:
-        """The worker's encoder, which lives as long as the worker."""
-        if self._path not in _ENCODERS:
-            _ENCODERS[self._path] = WordEncoder(self._content.value)
-        return _ENCODERS[self._path]
+        """An encoder for one task; its memory is free again for what the worker does next."""
+        return WordEncoder(self._content.value)
 
 
 class WordEncoder(dict):
@@ -89,6 +86,3 @@ class _Letters(dict):
             raise ValueError(f"no single piece: {chr(letter)!r}")
         self[letter] = pieces[0][0]
         return self[letter]
-
-
-_ENCODERS: dict[str, WordEncoder] = {}

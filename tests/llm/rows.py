@@ -2,7 +2,7 @@
 
 import random
 
-SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, id long, ids string, words int, f string"
+SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, id long, ids string, words int, f string, lines int, doc long, unwanted int, spans string, cut int, _id long, _spans int"
 SYLLABLES = "ra lo mi ten gus per ola vin dor eck sum tal".split()
 
 
@@ -15,7 +15,7 @@ def prose(seed: int, n: int) -> str:
 
 def row(doc_id, text, source="src0"):
     """A document with further columns whose names the operators also use inside."""
-    return doc_id, text, None, source, None if text is None else len(text), 7, "x", 1, None
+    return doc_id, text, None, source, None if text is None else len(text), 7, "x", 1, None, 2, 3, 4, "y", 5, 6, 7
 
 
 ODD_TEXTS = [
