@@ -7,7 +7,7 @@ are computed in one pass over its weeks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.functions.measures import RATING_BUCKETS, RATING_LABELS, bucket_of, condition_index, mean_of_present
@@ -143,3 +143,34 @@ def revision_audit(rows: DataFrame, keys: list[str]) -> DataFrame:
         F.floor(micros / F.lit(86_400_000_000)).cast("int").alias("days_late"),
         "versions",
     )
+
+
+def rating_versions(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Every value that each key has had, with the time in which it was the latest known.
+
+    ``rows`` holds all loads.  Of loads at one time the largest ``record_id``
+    counts, and a load that repeats the value before it opens no version.
+    ``valid_to`` is null for the value that still holds.  All steps run over one
+    sorted exchange of the rows.
+    """
+    loads = Window.partitionBy(*keys).orderBy("loaded_at", "record_id")
+    final = rows.withColumn("_next", F.lead("loaded_at").over(loads)).where(~F.col("_next").eqNullSafe(F.col("loaded_at")))
+    changed = F.lag("record_id").over(loads).isNull() | ~F.lag("pct").over(loads).eqNullSafe(F.col("pct"))
+    versions = final.withColumn("_changed", changed).where("_changed")
+    return versions.select(
+        *keys,
+        F.row_number().over(loads).alias("version"),
+        "pct",
+        "record_id",
+        F.col("loaded_at").alias("valid_from"),
+        F.lead("loaded_at").over(loads).alias("valid_to"),
+    )
+
+
+def known_at(history: DataFrame, moment: Column) -> DataFrame:
+    """The rows of :func:`rating_versions` that held at ``moment``.
+
+    The moment may depend on the row, such as a number of days after its week,
+    which gives each season as it looked while it ran.
+    """
+    return history.where((F.col("valid_from") <= moment) & (F.col("valid_to").isNull() | (F.col("valid_to") > moment)))

@@ -95,6 +95,19 @@ def late_revision_audit(spark: SparkSession, folder: str) -> DataFrame:
     return R.revision_audit(rows, CONDITION_KEY)
 
 
+def condition_vintages(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Every crop rating with the period in which it was the latest known
+    value, written as the history table.
+
+    ``ratings.known_at`` gives all ratings as they were known at a moment, so
+    that past forecasts can be redone with what was known then."""
+    out = out or output_dir(spark, "condition_vintages")
+    rows = condition_rows(Study(spark, folder).landed("condition_records", CONDITION_COLUMNS))
+    rows = rows.where(F.col("year").isNotNull() & F.col("week").isNotNull())
+    parquet_sink(R.rating_versions(rows, CONDITION_KEY), out)
+    return spark.read.parquet(out)
+
+
 def crop_progress_pace(spark: SparkSession, folder: str) -> DataFrame:
     """How far each crop stage has come per entity and week, against the year
     before and the mean of the five years before.
@@ -174,6 +187,7 @@ __all__ = [
     "condition_annual_features",
     "condition_features",
     "condition_records_clean",
+    "condition_vintages",
     "condition_weekly_compact",
     "county_coverage_approx",
     "crop_progress_pace",

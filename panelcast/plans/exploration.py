@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from panelcast.operators import ratings as R
 from panelcast.operators import univariate as U
+from panelcast.operators.significance import adjust_p_values, slope_p_value
 from panelcast.plans.study import Study
 
 TARGET = "yield_bu_acre"
@@ -41,6 +42,16 @@ def univariate_rank_by_entity(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def feature_significance(spark: SparkSession, folder: str, false_share: float = 0.05) -> DataFrame:
+    """Which of the many county feature rankings are more than chance, with an
+    expected ``false_share`` of false ones among those called significant."""
+    ranked = univariate_rank_by_entity(spark, folder).where(F.col("r2").isNotNull())
+    tests = ranked.withColumn("p_value", slope_p_value(F.col("n_pairs"), F.col("r2")))
+    return adjust_p_values(tests).select(
+        *COUNTY_KEYS, "feature", "n_pairs", "coef", "r2", "p_value", "q_value", (F.col("q_value") <= false_share).alias("significant")
+    )
+
+
 def _plot_lines(study: Study) -> DataFrame:
     panel = study.exploration_panel()
     lines = U.univariate_lines(panel, [], TARGET, RANKED_FEATURES)

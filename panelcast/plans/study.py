@@ -285,15 +285,19 @@ class Study:
         out = weighted_rollup(joined, ["year"], "harvest_ha", means, sum_cols=["harvest_ha", "acres_harvested"])
         return out.where(F.col("yield_bu_acre").isNotNull()).select(*EXPLORATION_COLUMNS)
 
+    def county_yields(self) -> DataFrame:
+        """Yield in bushels and harvested area per county, commodity and year."""
+        return self.survey_metrics.where(
+            (F.col("agg_level_desc") == "COUNTY") & (F.col("yield_unit") == YIELD_UNIT)
+        ).select("state_alpha", "county_ansi", "commodity_desc", "year", "yield", "acres_harvested", "harvest_ha")
+
     def county_panel(self, exact: bool = True, rain_shortfall: bool = False) -> DataFrame:
         """Feature panel per county and commodity with a bushel yield.
 
         With ``exact=False`` the shortfall threshold is an approximate
         percentile with rank error at most 1e-4 of the group size.  With
         ``rain_shortfall`` it is that of June rain over all weather years."""
-        metrics = self.survey_metrics.where(
-            (F.col("agg_level_desc") == "COUNTY") & (F.col("yield_unit") == YIELD_UNIT)
-        ).select("state_alpha", "county_ansi", "commodity_desc", "year", "yield", "acres_harvested", "harvest_ha")
+        metrics = self.county_yields()
         county = ["state_alpha", "county_ansi"]
         if rain_shortfall:
             weather = tail_shortfall(self.county_weather, county, "prec_jun", exact=exact)

@@ -6,11 +6,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from panelcast.plans.study import FEATURE_YEARS, STUDY_STATES, SURVEY_PAGE_COLUMNS, Study
-from panelcast.session import Stage, output_dir
+from panelcast.plans.study import AREA_UNIT, FEATURE_YEARS, STUDY_STATES, SURVEY_PAGE_COLUMNS, Study
+from panelcast.session import Stage, materialize, output_dir
 from panelcast.sources import survey as S
 from panelcast.sources.sinks import parquet_sink
 
+PER_ACRE = " / ACRE"
+# The statistic behind each column of the filled table.
+MEASURED = {"yield": "YIELD", "acres": "AREA HARVESTED", "production": "PRODUCTION"}
+
 SERIES_KEYS = [
     "agg_level_desc",
     "state_alpha",
@@ -42,6 +46,42 @@ def survey_pages_parse(spark: SparkSession, folder: str, out: str | None = None)
     return spark.read.parquet(f"{out}/records").select(*S.RECORD_COLUMNS)
 
 
+def withheld_values_filled(spark: SparkSession, folder: str) -> DataFrame:
+    """Final yields, areas and productions side by side, per place, crop, year
+    and measure; one that is missing is worked out from the other two.
+
+    ``filled`` names the statistic that was worked out, and ``ratio`` shows how
+    far three reported figures contradict each other."""
+    place = ["agg_level_desc", "state_alpha", "county_ansi", "commodity_desc"]
+    statistic, unit = F.col("statisticcat_desc"), F.col("unit_desc")
+    finals = Study(spark, folder).survey_records.where((F.col("reference_period_desc") == "YEAR") & F.col("year").isNotNull())
+    per_acre = (statistic == "YIELD") & unit.endswith(PER_ACRE)
+    area = (statistic == "AREA HARVESTED") & (unit == AREA_UNIT)
+    measure = F.when(per_acre, F.replace(unit, F.lit(PER_ACRE), F.lit(""))).when(statistic == "PRODUCTION", unit)
+    means = finals.where(per_acre | area | (statistic == "PRODUCTION")).groupBy(*place, "year", measure.alias("measure")).agg(
+        *[F.avg(F.when(statistic == s, F.col("value"))).alias(c) for c, s in MEASURED.items()], F.bool_or(per_acre).alias("per_acre")
+    )
+    means = materialize(means, "measures")
+    # One entry a measure and year, and the area, which is the same for every measure.
+    entry = F.struct("measure", "yield", "production", "per_acre")
+    crops = means.where("per_acre").select("commodity_desc", "measure").distinct()
+    years = means.groupBy(*place, "year").agg(
+        F.max("acres").alias("acres"), F.collect_list(F.when(F.col("measure").isNotNull(), entry)).alias("entries")
+    )
+    rows = years.select(*place, "year", "acres", F.inline("entries")).join(F.broadcast(crops), ["commodity_desc", "measure"])
+    expected = F.col("yield") * F.col("acres")
+    derived = {
+        "yield": F.when(F.col("acres") != 0, F.col("production") / F.nullif("acres", F.lit(0.0))),
+        "acres": F.when(F.col("yield") != 0, F.col("production") / F.nullif("yield", F.lit(0.0))),
+        "production": expected,
+    }
+    filled = F.coalesce(*[F.when(F.col(c).isNull() & d.isNotNull(), MEASURED[c]) for c, d in derived.items()])
+    return rows.select(
+        *place, "year", "measure", *[F.coalesce(c, d).alias(c) for c, d in derived.items()],
+        filled.alias("filled"), F.when(expected != 0, F.col("production") / F.nullif(expected, F.lit(0.0))).alias("ratio"),
+    )
+
+
 def survey_page_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Landed pages that add no record, with the reason."""
     return S.page_rejects(Study(spark, folder).landed("survey_pages", SURVEY_PAGE_COLUMNS))

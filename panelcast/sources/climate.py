@@ -16,7 +16,7 @@ from panelcast.functions.parsing import PLAIN_DECIMAL, strip_whitespace
 from panelcast.operators.lookup import bounded_broadcast
 
 # Integer text as Python's int() reads it: optional blanks and sign, digits.
-_INTEGER_TEXT = r"^\s*[+-]?[0-9]+\s*$"
+_INTEGER_TEXT = r"\A\s*[+-]?[0-9]+\s*\z"
 
 # Codes kept: states are 1..50, the national total is 110.
 MAX_STATE_CODE = 50

@@ -52,9 +52,12 @@ RECORD_COLUMNS = [
 
 def is_json_object(body: Column) -> Column:
     """Whether the text is one valid JSON object with nothing after it."""
-    # Inside brackets, a second value or trailing text makes the array longer or invalid.
+    # As an array's only member and as the first of two: text that itself ends the array has one length in both.
     alone = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
-    return F.coalesce(F.btrim(body, F.lit(" \t\r\n")).startswith("{") & alone, F.lit(False))
+    first = F.json_array_length(F.concat(F.lit("["), body, F.lit(",0]"))) == 2
+    # The functions above take single quotes for double ones.
+    faulty = F.from_json(body, "faulty string", {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "faulty"})["faulty"]
+    return F.coalesce(F.btrim(body, F.lit(" \t\r\n")).startswith("{") & alone & first & faulty.isNull(), F.lit(False))
 
 
 def latest_pages(pages: DataFrame) -> DataFrame:
