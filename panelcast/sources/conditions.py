@@ -24,12 +24,12 @@ ENTITY_WEEK = ["state_alpha", "county_ansi", "commodity_desc", "year", "week"]
 CONDITION_KEY = ENTITY_WEEK + ["condition"]
 
 
-def condition_rows(records: DataFrame, statistic: str = "CONDITION") -> DataFrame:
+def condition_rows(records: DataFrame, statistic: str = "CONDITION", also: list[str] | None = None) -> DataFrame:
     """Typed rows of one statistic, before dedup.
 
     Columns: state_alpha (whitespace removed, upper case), county_ansi,
     commodity_desc, year, week, condition, pct, record_id, loaded_at.  Year
-    and week may be NULL here.
+    and week may be NULL here.  ``also`` names landed columns to keep as they are.
     """
     return records.where(F.col("statisticcat_desc") == statistic).select(
         normalize_entity("state_alpha").alias("state_alpha"),
@@ -41,6 +41,7 @@ def condition_rows(records: DataFrame, statistic: str = "CONDITION") -> DataFram
         decimal_or_null("Value").alias("pct"),
         "record_id",
         "loaded_at",
+        *(also or []),
     )
 
 
