@@ -1,3 +1,5 @@
+import time
+
 import pytest
 
 from panelcast.llm.html_text import page_text, visible_text
@@ -16,7 +18,17 @@ from panelcast.llm.html_text import page_text, visible_text
         ("<p title=\"a > b\" data-x='<i>'>text</p>", "text"),
         ("<dl><dt>T<dd>D<dt>U<dd>E</dl>", "T\nD\nU\nE"),
         ("<table><tr><td>a<table><tr><td>inner</table><td>b</table>", "a      b\n\ninner"),
-        ("<select><option>x</select><p>after", "after"),
+        ("<select><option>x<option>y</select><p>after", "x\n\nafter"),
+        ("<select><optgroup><option>x<option selected>y</optgroup></select>", "y"),
+        ("<a href=foo'>one</a> two <b>it's</b> three", "one two it's three"),
+        ("<a title='open>one</a> two", "one two"),
+        ("<a title=\"x>y\" b>one</a><i c=>two", "onetwo"),
+        ("<math><mi>x</mi><annotation>tex</annotation></math> <svg><title>t</title><text>label</text></svg><object data=o>instead</object>", "x labelinstead"),
+        ("<table><tr><td colspan=2>wide cell<td>c<tr><td>a<td>b<td>d</table>", "wide cell  c\na  b       d"),
+        ("<textarea>a &amp; b\n<b></textarea>", "a & b\n<b>"),
+        ("<div style='visibility:hidden'>no<b style='visibility:visible'>yes</b>no</div>", "yes"),
+        ("<style>/* .a{} */ .x, p#y{display:none} @media print{.z{display:none}} i{visibility:hidden}</style><b class='w x'>no</b><p id=y>no<p class=z>yes<i>no</i>", "yes"),
+        ("x<!-- never closed", "x"),
         ("", ""),
         (None, None),
     ],
@@ -33,6 +45,17 @@ def test_no_visible_word_is_lost_in_deep_or_long_pages():
     assert page_text("<a href='" * 2000) is not None
 
 
+@pytest.mark.parametrize("part", ["<a ", "<a href='", "<a b=\"c' ", "<b>", "</b>", "<b></i>", "<p><b>", "<table><b><div>", "<", "<!", "<!--", "<ul><li>", "<td>", "<a b='>"])
+def test_time_grows_with_the_length_alone(part):
+    start = time.process_time()
+    assert page_text(part * (300_000 // len(part))) is not None
+    assert time.process_time() - start < 10
+
+
+def test_hidden_text_stays_hidden_at_any_depth():
+    assert page_text("<i>" * 3000 + "a<div hidden>no</div><table><tr><td>b<td>c</table>").split() == ["a", "b", "c"]
+
+
 def test_column(spark):
     df = spark.createDataFrame([(1, "<p>a"), (2, None), (2, "<p>a")], "page_id long, html string")
     assert sorted((r[0], r[1] or "") for r in df.select("page_id", visible_text(df.html)).collect()) == [(1, "a"), (2, ""), (2, "a")]
