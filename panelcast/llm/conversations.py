@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelcast.llm.texts import values
 from panelcast.session import Stage
 
 BLANKS = r"\x20\x09-\x0D"
@@ -96,7 +97,7 @@ def repair_conversations(
 
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     for batch in batches:
-        yield from zip(*(c.to_pylist() for c in batch.columns))
+        yield from zip(*map(values, batch.columns))
 
 
 def _solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

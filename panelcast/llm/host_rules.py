@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelcast.llm.texts import values
 from panelcast.session import Stage
 
 BLANKS = " \t\n\v\f\r"
@@ -33,7 +34,7 @@ def measures(text: Column) -> Column:
 
     @F.arrow_udf(", ".join(f"{m} long" for m in MEASURES))
     def measure(texts: pa.Array) -> pa.Array:
-        rows = [_measure(t or "") for t in texts.to_pylist()]
+        rows = [_measure(t or "") for t in values(texts)]
         return pa.StructArray.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows)] if rows else [pa.array([], pa.int64())] * len(MEASURES), MEASURES)
 
     return measure(text)

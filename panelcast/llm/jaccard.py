@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.llm.components import connected_components, merge_labels
+from panelcast.llm.texts import values
 from panelcast.operators.lookup import bounded_broadcast
 from panelcast.session import Stage
 
@@ -32,7 +33,6 @@ LEFT_OUT = (15, 12, 0)
 CHEAP = 50
 # Members compared within one task; larger groups are dealt to several.
 LARGE_GROUP = 1 << 21
-TEXTS_AT_ONCE = 256
 
 
 def similar_documents(
@@ -99,13 +99,11 @@ def _sets(text: Column, words: int, min_percent: int, left_out: int) -> Column:
     @F.arrow_udf("n long, digest binary, members array<long>")
     def sets(texts: pa.Array) -> pa.Array:
         n, digests, kept = [], [], []
-        # Few texts at a time, so that little is held besides the result.
-        for at in range(0, len(texts), TEXTS_AT_ONCE):
-            for t in texts.slice(at, TEXTS_AT_ONCE).cast(pa.binary()).to_pylist():
-                found = shingles(t, words)
-                n.append(len(found))
-                digests.append(xxhash.xxh3_128_digest(found))
-                kept.append(found[: len(found) - _needed(len(found), min_percent) * left_out // 16].copy())
+        for t in values(texts, pa.binary()):
+            found = shingles(t, words)
+            n.append(len(found))
+            digests.append(xxhash.xxh3_128_digest(found))
+            kept.append(found[: len(found) - _needed(len(found), min_percent) * left_out // 16].copy())
         offsets = np.cumsum([0, *map(len, kept)])
         members = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate([np.empty(0, np.int64), *kept])))
         return pa.StructArray.from_arrays([pa.array(n, pa.int64()), pa.array(digests, pa.binary()), members], ["n", "digest", "members"])
@@ -176,12 +174,12 @@ def _similar(min_percent: int) -> Callable:
         group = None
         for batch in batches:
             names, groups = batch.column(0).to_pylist(), list(zip(*(batch.column(c).to_pylist() for c in (2, 3))))
-            offsets, values = np.asarray(batch.column(1).offsets), np.asarray(batch.column(1).values)
+            offsets, all_members = np.asarray(batch.column(1).offsets), np.asarray(batch.column(1).values)
             for i, name in enumerate(names):
                 if groups[i] != group:
                     yield _linked(held, min_percent)
                     held, group = [], groups[i]
-                held.append((name, values[offsets[i] : offsets[i + 1]].copy()))
+                held.append((name, all_members[offsets[i] : offsets[i + 1]].copy()))
         yield _linked(held, min_percent)
 
     return similar

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.llm.components import connected_components, merge_labels
+from panelcast.llm.texts import values
 from panelcast.session import Stage
 
 SEED = 42
@@ -40,7 +41,7 @@ def fingerprint(text: Column, words: int = 4) -> Column:
 
     @F.arrow_udf("long")
     def simhash(texts: pa.Array) -> pa.Array:
-        return pa.array([_simhash(t, words) for t in texts.cast(pa.binary()).to_pylist()], pa.int64())
+        return pa.array([_simhash(t, words) for t in values(texts, pa.binary())], pa.int64())
 
     return simhash(text)
 

@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelcast.llm.texts import values
+
 SLOTS = 1 << 20
 # Only words whose share of texts differs by this many standard errors carry weight.
 MIN_DEVIATION = 4.0
@@ -35,7 +37,7 @@ def sample_slots(texts: DataFrame, size: int, id_col: str, text_col: str) -> lis
 
     @F.arrow_udf("array<int>")
     def slots(column: pa.Array) -> pa.Array:
-        return pa.array([word_slots(t) for t in column.to_pylist()], pa.list_(pa.int32()))
+        return pa.array([word_slots(t) for t in values(column)], pa.list_(pa.int32()))
 
     # Only the hashes are sorted; the texts are read where they lie.
     place = F.xxhash64(id_col)
@@ -59,7 +61,7 @@ class ToxicityModel:
         @F.arrow_udf("double")
         def toxic(texts: pa.Array) -> pa.Array:
             scores = []
-            for t in texts.to_pylist():
+            for t in values(texts):
                 at = [place[s] for s in word_slots(t) if s in place]
                 scores.append(float(_sigmoid(weights[at].sum(0) + bias).mean()))
             return pa.array(scores, pa.float64())
