@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from panelcast.functions.parsing import integral_or_null, normalize_entity
 from panelcast.operators import ratings as R
+from panelcast.operators.alignment import most_alike
 from panelcast.operators.rollup import weighted_rollup
 from panelcast.plans.study import CONDITION_COLUMNS, STUDY_COMMODITY, Study
 from panelcast.session import output_dir
@@ -197,3 +198,10 @@ __all__ = [
     "national_condition_weekly_prior_area",
     "rating_sum_check",
 ]
+
+
+def analog_seasons(spark: SparkSession, folder: str, weeks: tuple[int, int] = (24, 35)) -> DataFrame:
+    """For each season of a state's or county's crop, the three earlier ones
+    whose ratings developed most alike, even if somewhat earlier or later."""
+    weekly = Study(spark, folder).conditions_weekly.where(F.col("week").between(*weeks))
+    return most_alike(weekly, ["state_alpha", "county_ansi", "commodity_desc"], "GE")

@@ -103,12 +103,16 @@ class Study:
         return W.summer_weather(self.climate_long, ["state_alpha"])
 
     @cached_property
-    def county_weather(self) -> DataFrame:
-        """Summer weather per (state_alpha, county_ansi, year) from division lines."""
-        divisions = self.climate_long.where(F.col("division") > 0).withColumn(
+    def county_climate(self) -> DataFrame:
+        """The accepted months of division lines, with the division as county."""
+        return self.climate_long.where(F.col("division") > 0).withColumn(
             "county_ansi", F.lpad(F.col("division").cast("string"), 3, "0")
         )
-        return W.summer_weather(divisions, ["state_alpha", "county_ansi"])
+
+    @cached_property
+    def county_weather(self) -> DataFrame:
+        """Summer weather per (state_alpha, county_ansi, year) from division lines."""
+        return W.summer_weather(self.county_climate, ["state_alpha", "county_ansi"])
 
     # ---- survey --------------------------------------------------------
     @cached_property
