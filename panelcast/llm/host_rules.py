@@ -90,9 +90,9 @@ def judge_documents(
         ),
         "measured",
     )
-    hosts = measured.where("host is not null").groupBy("host").agg(
-        F.count("*").alias("n"), F.count_if("base_failed").alias("failed")
-    )
+    # As a written table its size is known, and Spark sends it to the documents unless it is too large.
+    counts = F.count("*").alias("n"), F.count_if("base_failed").alias("failed")
+    hosts = stage.write(measured.where("host is not null").groupBy("host").agg(*counts), "hosts")
     a, b = beta_prior(hosts)
     rate = (F.col("failed") + a) / (F.col("n") + a + b)
     judged = measured.join(hosts.select("host", rate.alias("host_rate")), "host", "left")
